@@ -305,3 +305,24 @@ def average_precision_by(rows: DataFrame, by: Sequence[str], score: str, label:
     """Average precision (and ROC-AUC) per group straight from row-level data."""
     st = score_table(rows, by, score=score, label=label, value=None)
     return ranking_only(st, by)
+
+
+def exact_quantiles(st: DataFrame, by: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Exact percentiles with linear interpolation between order statistics.
+
+    Position q x (n - 1) (0-based) is read from ascending running counts of the
+    score table, so no group is ever sorted in one task.
+    """
+    asc = running_sums(st, by, [("score", False)], ["rows"], prefix="asc_")
+    totals = st.groupBy(*by).agg(F.sum("rows").alias("_n"))
+    t = asc.join(totals, list(by), "inner") if by else asc.crossJoin(totals)
+    t = t.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+    pos = F.col("q") * (F.col("_n") - F.lit(1))
+    lo = F.floor(pos)
+    hi = F.least(lo + F.lit(1), F.col("_n") - F.lit(1))
+    agg = t.groupBy(*by, "q").agg(
+        F.min(F.when(F.col("asc_rows") > lo, F.col("score"))).alias("_lo"),
+        F.min(F.when(F.col("asc_rows") > hi, F.col("score"))).alias("_hi"),
+        F.first(pos - lo).alias("_frac"),
+    )
+    return agg.select(*by, "q", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from attrition.plans import campaign as cp
 from attrition.plans import evaluation as ev
 from tests.oracle import assert_same
 
@@ -18,6 +19,14 @@ CASES = {
     "cv_summary": (ev.cv_summary, ev.CV_SUMMARY_SQL),
     "paired_comparison": (ev.paired_comparison, ev.PAIRED_COMPARISON_SQL),
     "select_calibration": (ev.select_calibration, ev.SELECT_CALIBRATION_SQL),
+    "profit_at_threshold": (cp.profit_at_threshold, cp.PROFIT_AT_THRESHOLD_SQL),
+    "profit_curve": (cp.profit_curve, cp.PROFIT_CURVE_SQL),
+    "optimal_threshold": (cp.optimal_threshold, cp.OPTIMAL_THRESHOLD_SQL),
+    "policy_baselines": (cp.policy_baselines, cp.POLICY_BASELINES_SQL),
+    "profit_sensitivity": (cp.profit_sensitivity, cp.PROFIT_SENSITIVITY_SQL),
+    "sensitivity_pivot": (cp.sensitivity_pivot, cp.SENSITIVITY_PIVOT_SQL),
+    "budget_strategies": (cp.budget_strategies, cp.BUDGET_STRATEGIES_SQL),
+    "threshold_policy": (cp.threshold_policy, cp.THRESHOLD_POLICY_SQL),
 }
 
 
