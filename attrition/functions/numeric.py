@@ -28,7 +28,7 @@ def safe_div(num: Column, den: Column, default: float | None = 0.0) -> Column:
 def parse_plain_number(c: str | Column, default: float = 0.0) -> Column:
     """Trim text and read it as a finite plain decimal; anything else is ``default``."""
     t = F.trim(col_(c))
-    v = F.try_cast(t, "double")
+    v = t.try_cast("double")
     ok = t.rlike(PLAIN_NUMBER) & v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
     return F.when(ok, v).otherwise(F.lit(default))
 
