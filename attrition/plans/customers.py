@@ -200,7 +200,7 @@ def _sql_list(values) -> str:
 # Row checks of the training contract, written out as SQL.
 _BAD_ROW_SQL = " OR ".join(
     [f"{c} IS NULL" for c in preset.RAW_COLUMNS]
-    + ["isnan(MonthlyCharges)", "MonthlyCharges <= 0", "tenure NOT BETWEEN 0 AND 72", "SeniorCitizen NOT IN (0, 1)",
+    + ["NOT isfinite(MonthlyCharges)", "MonthlyCharges <= 0", "tenure NOT BETWEEN 0 AND 72", "SeniorCitizen NOT IN (0, 1)",
        "Churn NOT IN ('Yes', 'No')"]
     + [f"{c} NOT IN ({_sql_list(levels)})" for c, levels in preset.DOMAINS.items()]
 )
@@ -336,7 +336,7 @@ NULL_AUDIT_SQL = "WITH a AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {cond})::BIGINT AS nulls FROM telco_customers"
     for c, cond in [
         (c, "FALSE" if c == "TotalCharges"
-         else "MonthlyCharges IS NULL OR isnan(MonthlyCharges)" if c == "MonthlyCharges"
+         else "MonthlyCharges IS NULL OR NOT isfinite(MonthlyCharges)" if c == "MonthlyCharges"
          else "Churn IS NULL OR Churn NOT IN ('Yes', 'No')" if c == "Churn"
          else f"{c} IS NULL")
         for c in preset.RAW_COLUMNS
@@ -344,13 +344,13 @@ NULL_AUDIT_SQL = "WITH a AS (" + " UNION ALL ".join(
 ) + ') SELECT "column", nulls, nulls > 0 AS blocking FROM a ORDER BY "column"'
 
 _VALIDATION_ROWS = (
-    [(f"'not_null'", f"'{c}'", f"{c} IS NULL" + (" OR isnan(MonthlyCharges)" if c == "MonthlyCharges" else ""))
+    [(f"'not_null'", f"'{c}'", f"{c} IS NULL" + (" OR NOT isfinite(MonthlyCharges)" if c == "MonthlyCharges" else ""))
      for c in preset.RAW_COLUMNS]
     + [("'domain'", f"'{c}'", f"{c} IS NOT NULL AND {c} NOT IN ({_sql_list(levels)})") for c, levels in preset.DOMAINS.items()]
     + [("'domain'", "'Churn'", "Churn IS NOT NULL AND Churn NOT IN ('Yes', 'No')"),
        ("'domain'", "'SeniorCitizen'", "SeniorCitizen IS NOT NULL AND SeniorCitizen NOT IN (0, 1)"),
        ("'range'", "'tenure'", "tenure IS NOT NULL AND tenure NOT BETWEEN 0 AND 72"),
-       ("'range'", "'MonthlyCharges'", "MonthlyCharges IS NOT NULL AND NOT isnan(MonthlyCharges) AND MonthlyCharges <= 0"),
+       ("'range'", "'MonthlyCharges'", "MonthlyCharges IS NOT NULL AND isfinite(MonthlyCharges) AND MonthlyCharges <= 0"),
        ("'numeric'", "'TotalCharges'",
         "TotalCharges IS NOT NULL AND trim(TotalCharges) <> '' AND NOT regexp_full_match(trim(TotalCharges), '[+-]?[0-9]+(\\.[0-9]+)?')")]
 )
