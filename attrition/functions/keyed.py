@@ -37,12 +37,26 @@ def normal(seed: int, salt: str, *keys: Column) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
 
 
-def poisson_one(seed: int, salt: str, *keys: Column, max_k: int = 16) -> Column:
-    """A Poisson(1) draw by inverting its CDF at a keyed uniform."""
-    u = uniform(seed, salt, *keys)
+_TWO_53 = float(2**53)
+
+
+def fast_uniform(seed: int, salt: str, *keys: Column) -> Column:
+    """A uniform draw in [0, 1) from 53 bits of xxhash64; for bulk draws (bootstrap weights)."""
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *keys)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_TWO_53)
+
+
+def poisson_from_uniform(u: Column, max_k: int = 14) -> Column:
+    """Invert the Poisson(1) CDF at a uniform ``u`` (pass a column reference, not an
+    expression, so the draw is computed once per row)."""
     cdf, term, acc = [], math.exp(-1.0), 0.0
     for k in range(max_k):
         acc += term
         cdf.append(acc)
         term /= k + 1
     return sum((u > F.lit(p)).cast("int") for p in cdf)
+
+
+def poisson_one(seed: int, salt: str, *keys: Column, max_k: int = 14) -> Column:
+    """A Poisson(1) draw by inverting its CDF at a keyed uniform."""
+    return poisson_from_uniform(uniform(seed, salt, *keys), max_k)

@@ -326,3 +326,66 @@ def exact_quantiles(st: DataFrame, by: Sequence[str], qs: Sequence[float]) -> Da
         F.first(pos - lo).alias("_frac"),
     )
     return agg.select(*by, "q", (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("value"))
+
+
+BOOTSTRAP_METRICS = ["roc_auc", "average_precision", "brier", "lift_at_10", "recall_at_20", "precision", "recall", "f1",
+                     "profit_per_1000"]
+
+
+def with_profit(st: DataFrame, by: Sequence[str], metrics: DataFrame, threshold: float, offer_cost: float, success_rate: float) -> DataFrame:
+    """Add profit_per_1000 at ``threshold`` (value-weighted revenue) to per-group metrics."""
+    at = F.col("score") >= F.lit(float(threshold))
+    prof = st.groupBy(*by).agg(
+        (F.sum(F.when(at, F.lit(success_rate) * F.col("pos_value") - F.lit(offer_cost) * F.col("rows")).otherwise(0.0))
+         * F.lit(1000.0) / F.sum("rows")).alias("profit_per_1000")
+    )
+    return metrics.join(prof, list(by)) if by else metrics.crossJoin(prof)
+
+
+def bootstrap_intervals(
+    rows: DataFrame,
+    replicates: int = 1000,
+    seed: int = preset.SEED,
+    threshold: float = preset.CHAMPION_THRESHOLD,
+    offer_cost: float = preset.OFFER_COST,
+    success_rate: float = preset.SUCCESS_RATE,
+    id_col: str = preset.ID,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Point estimates and percentile intervals of the test metrics.
+
+    Each replicate weights every row by a Poisson(1) count drawn from a hash of
+    (seed, replicate, id), the distributed form of resampling with replacement
+    (equal size in expectation). Weighted rows are collapsed to a score table per
+    replicate with map-side partial aggregation, so the shuffle carries at most
+    replicates x distinct scores rows. Replicates with one class are skipped.
+    """
+    from attrition.functions.keyed import fast_uniform, poisson_from_uniform
+    from attrition.session import cut_lineage
+
+    spark = rows.sparkSession
+    point_st = score_table(rows, [])
+    point = with_profit(point_st, [], metric_summary(point_st, [], threshold=threshold), threshold, offer_cost, success_rate)
+    reps = spark.range(replicates).select(F.col("id").cast("int").alias("replicate"))
+    weighted = (
+        rows.crossJoin(F.broadcast(reps))
+        .withColumn("_u", fast_uniform(seed, "bootstrap", F.col("replicate"), F.col(id_col)))
+        .withColumn("_w", poisson_from_uniform(F.col("_u")))
+        .filter(F.col("_w") > 0)
+    )
+    st = cut_lineage(score_table(weighted, ["replicate"], weight="_w"))
+    per = with_profit(st, ["replicate"], metric_summary(st, ["replicate"], threshold=threshold), threshold, offer_cost, success_rate)
+    per = per.filter((F.col("positives") > 0) & (F.col("positives") < F.col("rows")))
+    long = per.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in BOOTSTRAP_METRICS])))
+    ci = long.groupBy("metric").agg(
+        F.percentile("v", [alpha / 2, 1 - alpha / 2]).alias("_p"), F.count("*").cast("int").alias("replicates")
+    )
+    pl = point.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("point")) for m in BOOTSTRAP_METRICS])))
+    from attrition.functions.numeric import round_half_even
+
+    return pl.join(ci, "metric", "left").select(
+        "metric", "point",
+        round_half_even(F.col("_p")[0], 4).alias("lower"),
+        round_half_even(F.col("_p")[1], 4).alias("upper"),
+        F.coalesce("replicates", F.lit(0)).alias("replicates"),
+    )

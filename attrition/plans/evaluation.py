@@ -383,3 +383,103 @@ SELECT e.method, e.brier, e.average_precision, e.n_unique::BIGINT AS n_unique, e
        e.b0 - (SELECT brier FROM e e2 WHERE e2.method = pick.m) AS brier_gain
 FROM e CROSS JOIN pick ORDER BY method
 """
+
+
+def _test_rows(spark: SparkSession, data_dir: str, score: str = "prob_selected") -> DataFrame:
+    scored = read_table(spark, data_dir, "scored_customers").filter(F.col("split") == "test")
+    return scored.select(
+        preset.ID, F.col(score).alias("score"), F.col("y_true").alias("label"),
+        (F.lit(float(preset.VALUE_MONTHS)) * F.col("MonthlyCharges")).alias("value"),
+    )
+
+
+def bootstrap_ci(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = preset.SEED) -> DataFrame:
+    """Bootstrap 95% intervals of the test metrics and profit per 1,000 customers."""
+    return M.bootstrap_intervals(_test_rows(spark, data_dir), replicates, seed)
+
+
+GATES = [
+    ("roc_auc", 0.84), ("average_precision", 0.62), ("lift_at_10", 2.5), ("recall_at_20", 0.50),
+]
+
+
+def objective_gates(spark: SparkSession, data_dir: str, max_gap: float = preset.MAX_RECALL_GAP) -> DataFrame:
+    """Test results against the success criteria, one row per gate."""
+    from attrition.operators import fairness as FA
+    from attrition.operators import profit as P
+
+    champion = read_table(spark, data_dir, "model_versions").filter(F.col("role") == "champion").limit(1)
+    t = champion.select("threshold", "offer_cost", "success_rate").first()
+    rows = _test_rows(spark, data_dir)
+    st = M.score_table(rows, [])
+    ms = M.metric_summary(st, [], threshold=t["threshold"])
+    pt = P.with_economics(P.profit_table(st, [], [0.0, t["threshold"]]), t["offer_cost"], t["success_rate"])
+    prof = pt.groupBy().agg(
+        F.max(F.when(F.col("threshold") == F.lit(float(t["threshold"])), F.col("profit_per_1000"))).alias("_pt"),
+        F.max(F.when(F.col("threshold") == F.lit(0.0), F.col("profit_per_1000"))).alias("_p0"),
+    )
+    scored = read_table(spark, data_dir, "scored_customers").filter(F.col("split") == "test")
+    sub = FA.subgroup_metrics(scored.withColumn("score", F.col("prob_selected")).withColumn("label", F.col("y_true")),
+                              preset.PROTECTED, t["threshold"])
+    gap = FA.recall_gaps(sub, preset.PROTECTED, max_gap).agg(F.max("gap").alias("_gap"))
+    both = ms.crossJoin(prof).crossJoin(gap)
+    rows_ = [F.struct(F.lit(g).alias("gate"), F.col(g).cast("double").alias("value"), F.lit(v).alias("target"),
+                      (F.col(g) >= F.lit(v)).alias("passed")) for g, v in GATES]
+    rows_ += [
+        F.struct(F.lit("profit_vs_all").alias("gate"), F.col("_pt").alias("value"), F.col("_p0").alias("target"),
+                 (F.col("_pt") > F.col("_p0")).alias("passed")),
+        F.struct(F.lit("profit_positive").alias("gate"), F.col("_pt").alias("value"), F.lit(0.0).alias("target"),
+                 (F.col("_pt") > F.lit(0.0)).alias("passed")),
+        F.struct(F.lit("recall_gap").alias("gate"), F.col("_gap").alias("value"), F.lit(max_gap).alias("target"),
+                 (F.col("_gap") <= F.lit(max_gap)).alias("passed")),
+    ]
+    return both.select(F.inline(F.array(*rows_)))
+
+
+def _oof_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scored_customers").filter(F.col("split").isin("train", "val"))
+
+
+def calibrate_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platt parameters of the raw scores per fold, fitted on the other folds."""
+    from attrition.operators.calibration import platt_by_fold
+
+    return platt_by_fold(_oof_rows(spark, data_dir), list(range(preset.FOLDS)), "fold", "prob_uncal", "y_true")
+
+
+def calibrate_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-decreasing calibration map of the raw scores per fold, as knots."""
+    from attrition.operators.calibration import isotonic_by_fold
+
+    return isotonic_by_fold(_oof_rows(spark, data_dir), list(range(preset.FOLDS)), "fold", "prob_uncal", "y_true")
+
+
+OBJECTIVE_GATES_SQL = f"""
+WITH {_LONG_SQL},
+v AS (SELECT threshold AS t FROM model_versions WHERE role = 'champion' LIMIT 1),
+s AS (SELECT p, y, value FROM long WHERE scope = 'test' AND method = 'selected'),
+mb AS ({METRIC_BUNDLE_SQL.replace('ORDER BY scope, method', '')}),
+m AS (SELECT * FROM mb WHERE scope = 'test' AND method = 'selected'),
+pr AS (
+  SELECT (sum(CASE WHEN p >= (SELECT t FROM v) THEN 0.3 * y * value - 50 ELSE 0 END)) * 1000.0 / count(*) AS pt,
+         (sum(0.3 * y * value - 50)) * 1000.0 / count(*) AS p0 FROM s
+),
+g AS (
+  SELECT attr, max(tpr) - min(tpr) AS gap FROM (
+    SELECT 'gender' AS attr, gender AS lv,
+           count(*) FILTER (WHERE y_true = 1 AND prob_selected >= (SELECT t FROM v)) / nullif(count(*) FILTER (WHERE y_true = 1), 0) AS tpr
+    FROM scored_customers WHERE split = 'test' GROUP BY gender
+    UNION ALL
+    SELECT 'SeniorCitizen', SeniorCitizen::VARCHAR,
+           count(*) FILTER (WHERE y_true = 1 AND prob_selected >= (SELECT t FROM v)) / nullif(count(*) FILTER (WHERE y_true = 1), 0)
+    FROM scored_customers WHERE split = 'test' GROUP BY SeniorCitizen
+  ) GROUP BY attr
+)
+SELECT 'roc_auc' AS gate, roc_auc AS value, 0.84 AS target, roc_auc >= 0.84 AS passed FROM m
+UNION ALL SELECT 'average_precision', average_precision, 0.62, average_precision >= 0.62 FROM m
+UNION ALL SELECT 'lift_at_10', lift_at_10, 2.5, lift_at_10 >= 2.5 FROM m
+UNION ALL SELECT 'recall_at_20', recall_at_20, 0.5, recall_at_20 >= 0.5 FROM m
+UNION ALL SELECT 'profit_vs_all', pt, p0, pt > p0 FROM pr
+UNION ALL SELECT 'profit_positive', pt, 0.0, pt > 0 FROM pr
+UNION ALL SELECT 'recall_gap', max(gap), 0.05, max(gap) <= 0.05 FROM g
+"""

@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from attrition.plans import campaign as cp
+from attrition.plans import customers as cu
 from attrition.plans import evaluation as ev
+from attrition.plans import fairness as fa
+from attrition.plans import profiling as pr
+from attrition.plans import scoring as sc
 from tests.oracle import assert_same
 
 CASES = {
@@ -27,6 +31,41 @@ CASES = {
     "sensitivity_pivot": (cp.sensitivity_pivot, cp.SENSITIVITY_PIVOT_SQL),
     "budget_strategies": (cp.budget_strategies, cp.BUDGET_STRATEGIES_SQL),
     "threshold_policy": (cp.threshold_policy, cp.THRESHOLD_POLICY_SQL),
+    "objective_gates": (ev.objective_gates, ev.OBJECTIVE_GATES_SQL),
+    "scan_customers": (cu.scan_customers, cu.SCAN_CUSTOMERS_SQL),
+    "validation_report": (cu.validation_report, cu.VALIDATION_REPORT_SQL),
+    "null_audit": (cu.null_audit, cu.NULL_AUDIT_SQL),
+    "duplicate_customers": (cu.duplicate_customers, cu.DUPLICATE_CUSTOMERS_SQL),
+    "clean_customers": (cu.clean_customers, cu.CLEAN_CUSTOMERS_SQL),
+    "stratified_folds": (cu.stratified_folds, cu.STRATIFIED_FOLDS_SQL),
+    "class_weights": (cu.class_weights, cu.CLASS_WEIGHTS_SQL),
+    "engineer_features": (cu.engineer_features, cu.ENGINEER_FEATURES_SQL),
+    "impute_fit": (cu.impute_fit, cu.IMPUTE_FIT_SQL),
+    "standardize_fit": (cu.standardize_fit, cu.STANDARDIZE_FIT_SQL),
+    "one_hot_encode": (cu.one_hot_encode, cu.ONE_HOT_ENCODE_SQL),
+    "label_distribution": (pr.label_distribution, pr.LABEL_DISTRIBUTION_SQL),
+    "rate_by_segment": (pr.rate_by_segment, pr.RATE_BY_SEGMENT_SQL),
+    "describe_by_label": (pr.describe_by_label, pr.DESCRIBE_BY_LABEL_SQL),
+    "box_stats": (pr.box_stats, pr.BOX_STATS_SQL),
+    "crosstab_chi2": (pr.crosstab_chi2, pr.CROSSTAB_CHI2_SQL),
+    "rate_pivot": (pr.rate_pivot, pr.RATE_PIVOT_SQL),
+    "scan_market": (pr.scan_market, pr.SCAN_MARKET_SQL),
+    "yearly_trend": (pr.yearly_trend, pr.YEARLY_TREND_SQL),
+    "score_batch": (sc.score_batch, sc.SCORE_BATCH_SQL),
+    "rank_customers": (sc.rank_customers, sc.RANK_CUSTOMERS_SQL),
+    "tier_summary": (sc.tier_summary, sc.TIER_SUMMARY_SQL),
+    "top_n_customers": (sc.top_n_customers, sc.TOP_N_CUSTOMERS_SQL),
+    "recommended_action": (sc.recommended_action, sc.RECOMMENDED_ACTION_SQL),
+    "contact_list": (sc.contact_list, sc.CONTACT_LIST_SQL),
+    "scored_test_export": (sc.scored_test_export, sc.SCORED_TEST_EXPORT_SQL),
+    "campaign_projection": (sc.campaign_projection, sc.CAMPAIGN_PROJECTION_SQL),
+    "tier_trend_by_month": (sc.tier_trend_by_month, sc.TIER_TREND_BY_MONTH_SQL),
+    "linear_contributions": (sc.linear_contributions, sc.LINEAR_CONTRIBUTIONS_SQL),
+    "global_importance": (sc.global_importance, sc.GLOBAL_IMPORTANCE_SQL),
+    "subgroup_metrics": (fa.subgroup_metrics, fa.SUBGROUP_METRICS_SQL),
+    "recall_gap_audit": (fa.recall_gap_audit, fa.RECALL_GAP_AUDIT_SQL),
+    "error_types": (fa.error_types, fa.ERROR_TYPES_SQL),
+    "top_errors": (fa.top_errors, fa.TOP_ERRORS_SQL),
 }
 
 
@@ -36,6 +75,16 @@ def test_matches_sql(spark, sf001, name):
     assert_same(job(spark, sf001), sf001, sql)
 
 
+def test_prepare_dataset_matches_sql(spark, sf001, scratch):
+    got = cu.prepare_dataset(spark, sf001, out_dir=scratch, min_rows=100)
+    assert_same(got, sf001, cu.PREPARE_DATASET_SQL)
+
+
+def test_prepare_dataset_fails_below_min_rows(spark, sf0001, scratch):
+    with pytest.raises(Exception, match="min_rows"):
+        cu.prepare_dataset(spark, sf0001, out_dir=scratch)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
