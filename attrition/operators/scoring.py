@@ -28,15 +28,20 @@ UNSEEN_BUCKET = "out_of_range"
 
 @dataclass
 class Member:
-    intercept: float = 0.0
+    """Fitted state of one ensemble member; a null fitted value is kept as None."""
+
+    intercept: float | None = 0.0
     median: dict[str, float] = field(default_factory=dict)
     mean: dict[str, float] = field(default_factory=dict)
     std: dict[str, float] = field(default_factory=dict)
     coef: dict[str, float] = field(default_factory=dict)
     level_coef: dict[str, dict[str, float]] = field(default_factory=dict)
     mode: dict[str, str] = field(default_factory=dict)
-    platt_a: float = 1.0
-    platt_b: float = 0.0
+    platt_a: float | None = 1.0
+    platt_b: float | None = 0.0
+
+    def complete(self) -> bool:
+        return None not in (self.intercept, self.platt_a, self.platt_b)
 
 
 @dataclass
@@ -71,23 +76,24 @@ def load_model(spark: SparkSession, data_dir: str, version: str | None = None) -
     members: dict[int, Member] = {}
     for r in rows:
         mem = members.setdefault(int(r["member"]), Member())
-        kind, feat, lvl, val = r["kind"], r["feature"], r["level"], r["value"]
+        kind, feat, lvl = r["kind"], r["feature"], r["level"]
+        val = None if r["value"] is None else float(r["value"])
         if kind == "intercept":
-            mem.intercept = float(val)
+            mem.intercept = val
         elif kind in ("median", "mean", "std"):
-            getattr(mem, kind)[feat] = float(val)
+            getattr(mem, kind)[feat] = val
         elif kind == "coef" and lvl is None:
-            mem.coef[feat] = float(val)
+            mem.coef[feat] = val
         elif kind == "coef":
-            mem.level_coef.setdefault(feat, {})[lvl] = float(val)
+            mem.level_coef.setdefault(feat, {})[lvl] = val
         elif kind == "mode":
             mem.mode[feat] = lvl
         elif kind == "platt_a":
-            mem.platt_a = float(val)
+            mem.platt_a = val
         elif kind == "platt_b":
-            mem.platt_b = float(val)
-    if not members:
-        raise ModelError(f"model {m['model_version']} has no terms")
+            mem.platt_b = val
+    if not any(v.complete() for v in members.values()):
+        raise ModelError(f"model {m['model_version']} has no member with complete terms")
     return Model(
         version=m["model_version"], threshold=float(m["threshold"]), medium_threshold=float(m["medium_threshold"]),
         numeric=list(m["numeric_features"]), categorical=list(m["categorical_features"]),
@@ -101,7 +107,9 @@ def with_model_features(df: DataFrame) -> DataFrame:
     return df.withColumns(engineered_columns(df.columns, outside_bucket=UNSEEN_BUCKET))
 
 
-def _lit_case(value: Column, table: dict[str, float]) -> Column:
+def _lit_case(value: Column, table: dict[str, float | None]) -> Column:
+    """Coefficient of the level ``value`` takes; 0 for levels without a (non-null) coefficient."""
+    table = {k: v for k, v in table.items() if v is not None}
     expr = None
     for lvl in sorted(table):
         cond = value == F.lit(lvl)
@@ -110,8 +118,16 @@ def _lit_case(value: Column, table: dict[str, float]) -> Column:
 
 
 def encoded_numeric(model: Model, mem: Member, f: str) -> Column:
+    """(x - mean) / std with nulls imputed by the median; null when a fitted value is null."""
     x = F.coalesce(F.col(f).cast("double"), F.lit(mem.median.get(f)).cast("double"))
-    return (x - F.lit(mem.mean.get(f, 0.0))) / F.lit(mem.std.get(f, 1.0) or 1.0)
+    mean, std = mem.mean.get(f, 0.0), mem.std.get(f, 1.0)
+    if mean is None or std is None:
+        return F.lit(None).cast("double")
+    return (x - F.lit(mean)) / F.lit(std or 1.0)
+
+
+def usable_numeric(mem: Member, f: str) -> bool:
+    return mem.coef.get(f) is not None and mem.mean.get(f, 0.0) is not None and mem.std.get(f, 1.0) is not None
 
 
 def encoded_level(mem: Member, f: str) -> Column:
@@ -123,8 +139,8 @@ def encoded_level(mem: Member, f: str) -> Column:
 def member_margin(model: Model, mem: Member) -> Column:
     terms = [F.lit(mem.intercept)]
     for f in model.numeric:
-        if f in mem.coef:
-            terms.append(F.lit(mem.coef[f]) * encoded_numeric(model, mem, f))
+        if usable_numeric(mem, f):
+            terms.append(F.coalesce(F.lit(mem.coef[f]) * encoded_numeric(model, mem, f), F.lit(0.0)))
     for f in model.categorical:
         if f in mem.level_coef:
             terms.append(_lit_case(encoded_level(mem, f), mem.level_coef[f]))
@@ -132,8 +148,9 @@ def member_margin(model: Model, mem: Member) -> Column:
 
 
 def probability(model: Model) -> Column:
-    """Mean over members of 1 / (1 + exp(a * margin + b)), unrounded."""
-    ps = [F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(m.platt_a) * member_margin(model, m) + F.lit(m.platt_b))) for m in model.members]
+    """Mean over complete members of 1 / (1 + exp(a * margin + b)), unrounded."""
+    ps = [F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(m.platt_a) * member_margin(model, m) + F.lit(m.platt_b)))
+          for m in model.members if m.complete()]
     return sum(ps[1:], ps[0]) / F.lit(float(len(ps)))
 
 
