@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.session import scratch_path
@@ -52,3 +52,50 @@ def flatten_array(df: DataFrame, col: str, prefix: str, width: int, pad: str = "
     """Spread an array column over ``prefix_1..prefix_width``, padding with ``pad``."""
     cols = {f"{prefix}_{i}": F.coalesce(F.get(F.col(col), i - 1), F.lit(pad)) for i in range(1, width + 1)}
     return df.withColumns(cols).drop(col)
+
+
+RUN_LOG_COLUMNS = ["run_id", "experiment", "run_name", "logged_at", "kind", "key", "value", "number"]
+
+
+def run_entries(
+    runs: DataFrame,
+    experiment: str,
+    run_col: str,
+    metrics: Sequence[str],
+    params: dict | None = None,
+    tags: dict | None = None,
+    artifacts: dict | None = None,
+) -> DataFrame:
+    """Long run-log rows from a table with one row per run.
+
+    Each row of ``runs`` becomes one run named by ``run_col``: its ``metrics``
+    columns as metric entries, plus the given parameters, tags and artifact paths
+    (the same for every run). The run id hashes experiment, name and time, so two
+    logs of the same run name stay apart.
+    """
+    params, tags, artifacts = params or {}, tags or {}, artifacts or {}
+
+    def entry(kind: str, key: str, value, number) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit(key).alias("key"),
+            value.cast("string").alias("value"), number.cast("double").alias("number"),
+        )
+
+    items = [entry("metric", m, F.lit(None), F.col(m)) for m in metrics]
+    items += [entry("param", k, F.lit(str(v)), F.lit(v if isinstance(v, (int, float)) and not isinstance(v, bool) else None))
+              for k, v in params.items()]
+    items += [entry("tag", k, F.lit(str(v)), F.lit(None)) for k, v in tags.items()]
+    items += [entry("artifact", k, F.lit(str(v)), F.lit(None)) for k, v in artifacts.items()]
+    now = F.current_timestamp()
+    name = F.col(run_col).cast("string")
+    exploded = runs.select(name.alias("run_name"), F.inline(F.array(*items)))
+    return exploded.select(
+        F.sha2(F.concat_ws("|", F.lit(experiment), F.col("run_name"), now.cast("string")), 256).alias("run_id"),
+        F.lit(experiment).alias("experiment"), "run_name", now.alias("logged_at"), "kind", "key", "value", "number",
+    )
+
+
+def append_runs(entries: DataFrame, path: str) -> str:
+    """Append run-log rows to the log at ``path`` (never rewrites earlier runs)."""
+    entries.select(*RUN_LOG_COLUMNS).write.mode("append").parquet(path)
+    return path
