@@ -88,11 +88,12 @@ def boosted_model(spark: SparkSession, data_dir: str, settings: str | dict = "de
 
 
 def fold_scores(
-    rows: DataFrame, kind: str, features: str = "champion", folds: Sequence[int] = range(preset.FOLDS), **kw
+    rows: DataFrame, kind: str, features: str | tuple = "champion", folds: Sequence[int] = range(preset.FOLDS), **kw
 ) -> DataFrame:
     """One out-of-fold score per row of ``rows`` (which carry ``fold``): for each
-    fold, preprocessing and model are fitted on the other folds only."""
-    numeric, categorical = FEATURE_SETS[features]
+    fold, preprocessing and model are fitted on the other folds only. ``features``
+    names a feature set or gives (numeric, categorical) lists."""
+    numeric, categorical = FEATURE_SETS[features] if isinstance(features, str) else features
     if kind == "baseline":
         # A no-skill score carries no fitted signal: one training rate for every row,
         # so pooled metrics are those of a constant score.
@@ -141,7 +142,8 @@ def fold_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     pooled = M.ranking_only(M.score_table(scores, list(by), value=None), list(by)).select(
         *by, F.col("average_precision").alias("pooled_ap"), F.col("roc_auc").alias("pooled_roc_auc")
     )
-    return spread.join(pooled, list(by))
+    # Both sides have one row per group; without groups they are single rows.
+    return spread.join(pooled, list(by)) if by else spread.crossJoin(pooled)
 
 
 def model_comparison(
