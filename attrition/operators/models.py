@@ -27,11 +27,13 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition import preset
 from attrition.operators import features as FE
+from attrition.operators.calibration import platt_by_fold
 
 MAX_LEVELS = 1000
 FEATURES, LABEL, WEIGHT, SCORE = "features", "label", "weight", "score"
@@ -247,3 +249,36 @@ def fit_model(kind: str, train: DataFrame, numeric: Sequence[str], categorical:
     if kind == "booster":
         return fit_booster(train, numeric, categorical, **kw)
     raise ModelError(f"unknown model kind {kind!r}")
+
+
+@dataclass
+class Calibrator:
+    """A fitted score calibrator: Platt parameters or an isotonic map."""
+
+    method: str
+    a: float | None = None
+    b: float | None = None
+    isotonic: object = None
+
+    def apply(self, df: DataFrame, col: str = SCORE) -> DataFrame:
+        """``df`` with ``col`` replaced by its calibrated probability."""
+        if self.method == "sigmoid":
+            f = F.lit(self.a) * F.col(col) + F.lit(self.b)
+            return df.withColumn(col, F.lit(1.0) / (F.lit(1.0) + F.exp(f)))
+        out = self.isotonic.setFeaturesCol(col).setPredictionCol("_calibrated").transform(df)
+        return out.withColumn(col, F.col("_calibrated")).drop("_calibrated")
+
+
+def fit_calibrator(scored: DataFrame, method: str, score: str = SCORE, label: str = LABEL) -> Calibrator:
+    """Fit Platt scaling or isotonic regression of ``label`` on ``score`` over all rows."""
+    if method == "sigmoid":
+        rows = scored.select(F.lit(-1).alias("fold"), F.col(score).alias("x"), F.col(label).alias("y"))
+        p = platt_by_fold(rows, [0], "fold", "x", "y").first()
+        return Calibrator("sigmoid", a=p["a"], b=p["b"])
+    if method == "isotonic":
+        pts = scored.groupBy(F.col(score).cast("double").alias("x")).agg(
+            F.count("*").cast("double").alias("w"), F.avg(F.col(label).cast("double")).alias("y")
+        )
+        model = IsotonicRegression(featuresCol="x", labelCol="y", weightCol="w", isotonic=True).fit(pts)
+        return Calibrator("isotonic", isotonic=model)
+    raise ModelError(f"unknown calibration {method!r}")

@@ -21,6 +21,7 @@ from attrition import preset
 from attrition.operators import features as FE
 from attrition.operators import metrics as M
 from attrition.operators import models as MD
+from attrition.operators import sampling as SP
 from attrition.plans.customers import accepted_customers, split_customers
 from attrition.plans.evaluation import metric_bundle
 from attrition.session import cut_lineage
@@ -114,6 +115,53 @@ def fold_scores(
     return out
 
 
+def ensemble_members(
+    rows: DataFrame, kind: str, features: str | tuple, calibration: str, k: int, seed: int = preset.SEED, **kw
+) -> list[tuple[MD.Fitted, MD.Calibrator]]:
+    """k (model, calibrator) pairs over the train and val ``rows``: member i's model
+    is fitted on the folds other than i and its calibrator on fold i only.
+
+    The stored five folds are used when k is five; other k draw seeded,
+    label-balanced folds the same way.
+    """
+    numeric, categorical = FEATURE_SETS[features] if isinstance(features, str) else features
+    if k != preset.FOLDS:
+        rows = SP.stratified_folds(rows.drop("fold"), LABEL, k, seed)
+
+    def one(i: int):
+        fitted = MD.fit_model(kind, rows.filter(F.col("fold") != i), numeric, categorical, **kw)
+        held = rows.filter(F.col("fold") == i).withColumn("label", F.col(LABEL).cast("double"))
+        cal = MD.fit_calibrator(fitted.score(held, [ID, "label"]), calibration)
+        return fitted, cal
+
+    return _in_parallel(one, list(range(k)))
+
+
+def ensemble_scores(members: list[tuple[MD.Fitted, MD.Calibrator]], customers: DataFrame) -> DataFrame:
+    """Per customer: the calibrated member probabilities in member order and their mean."""
+    parts = []
+    for i, (fitted, cal) in enumerate(members):
+        scored = cal.apply(fitted.score(customers, [ID]))
+        parts.append(scored.select(ID, F.lit(i).alias("member"), F.col("score").alias("p")))
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    return long.groupBy(ID).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("member", "p"))), lambda s: s["p"]).alias("member_scores"),
+        F.avg("p").alias("score"),
+    )
+
+
+def calibrated_ensemble(
+    spark: SparkSession, data_dir: str, model: str = "logistic", calibration: str = "sigmoid", k: int = preset.FOLDS
+) -> DataFrame:
+    """Test customers scored by the mean of k calibrated members fitted on train and val."""
+    rows = prepared(spark, data_dir)
+    features = "champion" if model == "logistic" else "all"
+    members = ensemble_members(rows.filter(F.col("split").isin("train", "val")), model, features, calibration, k)
+    return ensemble_scores(members, rows.filter(F.col("split") == "test"))
+
+
 def oof_predict(spark: SparkSession, data_dir: str, model: str = "logistic", features: str = "champion") -> DataFrame:
     """Out-of-fold scores of every train and val customer for one model choice."""
     rows = prepared(spark, data_dir).filter(F.col("split").isin("train", "val"))

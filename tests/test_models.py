@@ -90,3 +90,35 @@ def test_constant_baseline_has_no_ranking_skill(spark):
     assert abs(m.pooled_roc_auc - 0.5) < 1e-12
     rate = df.agg(F.avg("Churn")).first()[0]
     assert abs(m.pooled_ap - rate) < 1e-12
+
+
+def _platt(x, y):
+    P, N = (y == 1).sum(), (y == 0).sum()
+    t = np.where(y == 1, (P + 1) / (P + 2), 1 / (N + 2))
+    a, b = 0.0, np.log((N + 1) / (P + 1))
+    for _ in range(100):
+        q = 1 / (1 + np.exp(a * x + b))
+        g = np.array([np.sum((t - q) * x), np.sum(t - q)])
+        w = q * (1 - q)
+        H = np.array([[np.sum(w * x * x), np.sum(w * x)], [np.sum(w * x), np.sum(w)]])
+        step = np.linalg.solve(H, g)
+        a, b = a - step[0], b - step[1]
+        if np.abs(step).max() < 1e-13:
+            break
+    return a, b
+
+
+def test_ensemble_calibrates_each_member_on_its_own_fold(spark):
+    df = _rows(spark).cache()
+    members = T.ensemble_members(df, "logistic", (NUMERIC, CATEGORICAL), "sigmoid", 5)
+    for i in (1, 4):
+        fitted, cal = members[i]
+        alone = MD.fit_logistic(df.filter(F.col("fold") != i), NUMERIC, CATEGORICAL)
+        held = alone.score(df.filter(F.col("fold") == i), ["customerID", "Churn"]).toPandas()
+        a, b = _platt(held.score.to_numpy(float), held.Churn.to_numpy(int))
+        assert np.isclose(cal.a, a, rtol=1e-6, atol=1e-8) and np.isclose(cal.b, b, rtol=1e-6, atol=1e-8)
+    out = T.ensemble_scores(members, df.filter(F.col("fold") == 0)).collect()
+    assert len(out) == df.filter(F.col("fold") == 0).count()
+    for r in out:
+        assert len(r.member_scores) == 5 and all(0.0 <= p <= 1.0 for p in r.member_scores)
+        assert abs(r.score - sum(r.member_scores) / 5) < 1e-12
