@@ -167,6 +167,14 @@ class Fitted:
         design = self.pp.design(df, keep)
         return probability(self.model, design).select(*keep, SCORE)
 
+    def calibration_input(self, df: DataFrame, keep: Sequence[str] = (preset.ID,)) -> DataFrame:
+        """What a calibrator sees as ``score``: the logistic margin, or the
+        probability for models without one (trees, baseline)."""
+        if self.kind != "logistic":
+            return self.score(df, keep)
+        out = self.model.transform(self.pp.design(df, keep))
+        return out.select(*keep, vector_to_array(F.col("rawPrediction")).getItem(1).alias(SCORE))
+
 
 def fit_baseline(train: DataFrame, label: str = preset.LABEL) -> Fitted:
     """The training churn rate and the majority class (0 on a tie)."""

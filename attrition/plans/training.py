@@ -22,9 +22,11 @@ from attrition.operators import features as FE
 from attrition.operators import metrics as M
 from attrition.operators import models as MD
 from attrition.operators import sampling as SP
+from attrition.operators import scoring as S
 from attrition.plans.customers import accepted_customers, split_customers
 from attrition.plans.evaluation import metric_bundle
 from attrition.session import cut_lineage
+from attrition.sources import tables
 from attrition.sources.sinks import append_runs, output_dir, run_entries, write_report
 
 ID, LABEL = preset.ID, preset.LABEL
@@ -119,7 +121,8 @@ def ensemble_members(
     rows: DataFrame, kind: str, features: str | tuple, calibration: str, k: int, seed: int = preset.SEED, **kw
 ) -> list[tuple[MD.Fitted, MD.Calibrator]]:
     """k (model, calibrator) pairs over the train and val ``rows``: member i's model
-    is fitted on the folds other than i and its calibrator on fold i only.
+    is fitted on the folds other than i and its calibrator on fold i only. Logistic
+    members are calibrated on their margin, other models on their probability.
 
     The stored five folds are used when k is five; other k draw seeded,
     label-balanced folds the same way.
@@ -131,7 +134,7 @@ def ensemble_members(
     def one(i: int):
         fitted = MD.fit_model(kind, rows.filter(F.col("fold") != i), numeric, categorical, **kw)
         held = rows.filter(F.col("fold") == i).withColumn("label", F.col(LABEL).cast("double"))
-        cal = MD.fit_calibrator(fitted.score(held, [ID, "label"]), calibration)
+        cal = MD.fit_calibrator(fitted.calibration_input(held, [ID, "label"]), calibration)
         return fitted, cal
 
     return _in_parallel(one, list(range(k)))
@@ -141,7 +144,7 @@ def ensemble_scores(members: list[tuple[MD.Fitted, MD.Calibrator]], customers: D
     """Per customer: the calibrated member probabilities in member order and their mean."""
     parts = []
     for i, (fitted, cal) in enumerate(members):
-        scored = cal.apply(fitted.score(customers, [ID]))
+        scored = cal.apply(fitted.calibration_input(customers, [ID]))
         parts.append(scored.select(ID, F.lit(i).alias("member"), F.col("score").alias("p")))
     long = parts[0]
     for p in parts[1:]:
@@ -194,6 +197,28 @@ def fold_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return spread.join(pooled, list(by)) if by else spread.crossJoin(pooled)
 
 
+def feature_ablation(spark: SparkSession, data_dir: str, settings: str | dict = "tuned") -> DataFrame:
+    """Cross-validate the booster on train folds with all features and without the
+    protected columns (gender, senior status), and report each set's ranking
+    metrics with its change against the full set."""
+    rows = prepared(spark, data_dir).filter(F.col("split") == "train")
+    sets = {"all": FEATURE_SETS["all"], "without_protected": FEATURE_SETS["champion"]}
+    scores = None
+    for name, feats in sets.items():
+        part = fold_scores(rows, "booster", feats, settings=settings).withColumn("feature_set", F.lit(name))
+        scores = part if scores is None else scores.unionByName(part)
+    table = fold_metrics(cut_lineage(scores), ["feature_set"])
+    full = table.filter(F.col("feature_set") == "all").select(
+        F.col("mean_ap").alias("_ap"), F.col("mean_roc_auc").alias("_auc")
+    )
+    # One row per feature set on each side.
+    return table.crossJoin(full).select(
+        "feature_set", "mean_ap", "std_ap", "mean_roc_auc", "std_roc_auc", "pooled_ap", "pooled_roc_auc",
+        (F.col("mean_ap") - F.col("_ap")).alias("ap_change"),
+        (F.col("mean_roc_auc") - F.col("_auc")).alias("roc_auc_change"),
+    ).orderBy("feature_set")
+
+
 def model_comparison(
     spark: SparkSession, data_dir: str, variants: Sequence[str] = tuple(VARIANTS), run_log: str | None = None
 ) -> DataFrame:
@@ -296,3 +321,105 @@ def run_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> D
         params={"threshold": preset.CHAMPION_THRESHOLD}, tags={"table": "scored_customers"},
     ), log)
     return spark.read.parquet(log)
+
+
+def member_terms(version: str, members: list[tuple[MD.Fitted, MD.Calibrator]]) -> list[tuple]:
+    """Deployable terms of a sigmoid-calibrated logistic ensemble, one row per
+    (member, kind, feature, level): intercept, coefficients, imputation and scaling
+    state, modes, and the member's Platt parameters."""
+    rows = []
+    for i, (fitted, cal) in enumerate(members):
+        if fitted.kind != "logistic" or cal.method != "sigmoid":
+            raise MD.ModelError("only sigmoid-calibrated logistic members have a term form")
+        pp, coefs = fitted.pp, dict(((t[1], t[2]), t[3]) for t in MD.coefficients(fitted))
+        rows.append((version, i, "intercept", None, None, coefs[(None, None)]))
+        for f in pp.numeric:
+            rows += [(version, i, "coef", f, None, coefs[(f, None)]), (version, i, "median", f, None, pp.medians.get(f)),
+                     (version, i, "mean", f, None, pp.means[f]), (version, i, "std", f, None, pp.stds[f])]
+        for f in pp.categorical:
+            rows.append((version, i, "mode", f, pp.modes.get(f), None))
+            rows += [(version, i, "coef", f, lv, coefs[(f, lv)]) for lv in pp.levels.get(f, [])]
+        rows += [(version, i, "platt_a", None, None, cal.a), (version, i, "platt_b", None, None, cal.b)]
+    return rows
+
+
+def fit_final_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: str = "2.0.0",
+    threshold: float = preset.CHAMPION_THRESHOLD,
+    runner_up_settings: str | dict = "tuned",
+) -> DataFrame:
+    """Fit the deployable models on train and val customers and write them.
+
+    Champion: five sigmoid-calibrated balanced logistic members without the protected
+    columns, written as ``model_terms`` and ``model_versions`` tables that the
+    scoring jobs load. Runner-up: five isotonic-calibrated boosters on all features,
+    written with MLlib's model writer, one folder per member and calibrator. Returns
+    the version table (champion and runner-up rows) with each model's path.
+    """
+    rows = prepared(spark, data_dir).filter(F.col("split").isin("train", "val"))
+    out = output_dir(rows, out_dir, "final_model")
+    champion = ensemble_members(rows, "logistic", "champion", "sigmoid", preset.FOLDS)
+    terms = spark.createDataFrame(member_terms(version, champion), tables.SCHEMAS["model_terms"])
+    terms.write.parquet(tables.table_path(out, "model_terms"))
+    runner = ensemble_members(rows, "booster", "all", "isotonic", preset.FOLDS, settings=runner_up_settings)
+    runner_dir = f"{out}/runner_up"
+    for i, (fitted, cal) in enumerate(runner):
+        fitted.model.write().save(f"{runner_dir}/member_{i}/model")
+        cal.isotonic.write().save(f"{runner_dir}/member_{i}/calibrator")
+    numeric, categorical = FEATURE_SETS["champion"]
+    all_numeric, all_categorical = FEATURE_SETS["all"]
+    versions = spark.createDataFrame([
+        (version, "champion", threshold, threshold / 2.0, "sigmoid", preset.FOLDS, numeric, categorical),
+        (f"{version}-runner-up", "runner_up", threshold, threshold / 2.0, "isotonic", preset.FOLDS,
+         all_numeric, all_categorical),
+    ], "model_version string, role string, threshold double, medium_threshold double, calibration string, "
+       "members int, numeric_features array<string>, categorical_features array<string>")
+    versions = versions.select(
+        "model_version", "role", F.current_timestamp().alias("created_at"), "threshold", "medium_threshold",
+        "calibration", "members", "numeric_features", "categorical_features",
+        F.lit(preset.OFFER_COST).alias("offer_cost"), F.lit(preset.SUCCESS_RATE).alias("success_rate"),
+        F.lit(preset.VALUE_MONTHS).alias("value_months"),
+    )
+    versions.write.parquet(tables.table_path(out, "model_versions"))
+    paths = spark.createDataFrame(
+        [(version, tables.table_path(out, "model_terms")), (f"{version}-runner-up", runner_dir)],
+        "model_version string, path string",
+    )
+    return spark.read.parquet(tables.table_path(out, "model_versions")).join(paths, "model_version")
+
+
+def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save every stored model version as a bundle (terms and version metadata),
+    reload it, and check that the reloaded models score accepted customers exactly
+    as the stored ones: one row per version with rows scored and the largest
+    probability difference."""
+    out = output_dir(spark.range(0), out_dir, "model_bundle")
+    for name in ("model_terms", "model_versions"):
+        tables.read_table(spark, data_dir, name).write.parquet(tables.table_path(out, name))
+    customers = cut_lineage(accepted_customers(spark, data_dir))
+    # The version table holds one metadata row per fitted model.
+    versions = {r["model_version"]: r["role"] for r in tables.read_table(spark, data_dir, "model_versions")
+                .select("model_version", "role").collect()}
+    results = []
+    for v in sorted(versions):
+        saved = S.load_model(spark, data_dir, v)
+        loaded = S.load_model(spark, out, v)
+        a = S.score(customers, saved, rounded=False).select(ID, F.col("churn_probability").alias("p_saved"))
+        b = S.score(customers, loaded, rounded=False).select(ID, F.col("churn_probability").alias("p_loaded"))
+        cmp = a.join(b, ID, "full").agg(
+            F.count("*").alias("rows"),
+            F.max(F.abs(F.col("p_saved") - F.col("p_loaded"))).alias("max_abs_diff"),
+            F.sum((F.col("p_saved").isNull() != F.col("p_loaded").isNull()).cast("int")).alias("unmatched"),
+        )
+        results.append(cmp.select(
+            F.lit(v).alias("model_version"), F.lit(versions[v]).alias("role"),
+            "rows", "max_abs_diff",
+            ((F.coalesce(F.col("max_abs_diff"), F.lit(0.0)) == 0.0) & (F.col("unmatched") == 0)).alias("reproduced"),
+        ))
+    out_df = results[0]
+    for r in results[1:]:
+        out_df = out_df.unionByName(r)
+    return out_df

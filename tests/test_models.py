@@ -114,7 +114,7 @@ def test_ensemble_calibrates_each_member_on_its_own_fold(spark):
     for i in (1, 4):
         fitted, cal = members[i]
         alone = MD.fit_logistic(df.filter(F.col("fold") != i), NUMERIC, CATEGORICAL)
-        held = alone.score(df.filter(F.col("fold") == i), ["customerID", "Churn"]).toPandas()
+        held = alone.calibration_input(df.filter(F.col("fold") == i), ["customerID", "Churn"]).toPandas()
         a, b = _platt(held.score.to_numpy(float), held.Churn.to_numpy(int))
         assert np.isclose(cal.a, a, rtol=1e-6, atol=1e-8) and np.isclose(cal.b, b, rtol=1e-6, atol=1e-8)
     out = T.ensemble_scores(members, df.filter(F.col("fold") == 0)).collect()
@@ -122,3 +122,26 @@ def test_ensemble_calibrates_each_member_on_its_own_fold(spark):
     for r in out:
         assert len(r.member_scores) == 5 and all(0.0 <= p <= 1.0 for p in r.member_scores)
         assert abs(r.score - sum(r.member_scores) / 5) < 1e-12
+
+
+def test_written_champion_terms_score_like_the_ensemble(spark, scratch):
+    import os
+
+    from attrition.operators import scoring as S
+    from attrition.sources.tables import SCHEMAS
+
+    df = _rows(spark).cache()
+    members = T.ensemble_members(df, "logistic", (NUMERIC, CATEGORICAL), "sigmoid", 5)
+    terms = spark.createDataFrame(T.member_terms("t1", members), SCHEMAS["model_terms"])
+    terms.write.parquet(os.path.join(scratch, "model_terms.parquet"))
+    versions = spark.createDataFrame(
+        [("t1", "champion", None, 0.3, 0.15, "sigmoid", 5, NUMERIC, CATEGORICAL, 50.0, 0.3, 12)],
+        SCHEMAS["model_versions"],
+    )
+    versions.write.parquet(os.path.join(scratch, "model_versions.parquet"))
+    model = S.load_model(spark, scratch)
+    probe = df.filter(F.col("fold") == 2)
+    got = {r.customerID: r.churn_probability for r in S.score(probe, model, rounded=False).collect()}
+    want = {r.customerID: r.score for r in T.ensemble_scores(members, probe).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9
