@@ -207,7 +207,8 @@ def feature_ablation(spark: SparkSession, data_dir: str, settings: str | dict =
     for name, feats in sets.items():
         part = fold_scores(rows, "booster", feats, settings=settings).withColumn("feature_set", F.lit(name))
         scores = part if scores is None else scores.unionByName(part)
-    table = fold_metrics(cut_lineage(scores), ["feature_set"])
+    # Materialised once so both sides of the comparison read the same numbers.
+    table = cut_lineage(fold_metrics(cut_lineage(scores), ["feature_set"]))
     full = table.filter(F.col("feature_set") == "all").select(
         F.col("mean_ap").alias("_ap"), F.col("mean_roc_auc").alias("_auc")
     )
