@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +28,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "attri
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder; it must be visible to every executor. When the
-    setting is absent (a local test), a folder under the system temp dir is set.
+    The cluster names this folder; it must be visible to every executor. Only a
+    local session, whose executors share the machine, gets a temporary folder when
+    the setting is absent; on a cluster its absence is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"attrition-ckpt-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="attrition-ckpt-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
