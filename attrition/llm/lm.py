@@ -70,6 +70,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT):
+    """The words with the highest counts by falling count: all above some count, and at most ``most``."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words")).toArrow().to_pandas().sort_values("n", ascending=False)
+    above = sizes["n"][sizes["words"].cumsum() <= most]
+    chosen = counts.where(F.col("n") >= (int(above.min()) if len(above) else 1 << 62)).toArrow().to_pandas()
+    return chosen.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def lexicon_of(frequent, by_ending) -> SimpleNamespace:
     """Counts and ranks of the frequent words, and how much text each class covers.
 
@@ -181,7 +189,7 @@ def score(docs: DataFrame, rounds: int = 1) -> DataFrame:
     out = held_out(F.col("doc_id"), 5, 1)
     training = docs.where(~out)
     counts = cut_lineage(count_words(training))
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    frequent = frequent_words(counts)
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
     total, distinct = int(by_ending["n"].sum()), int(by_ending["distinct"].sum())
     lexicon = context.broadcast(lexicon_of(frequent, by_ending))
