@@ -17,10 +17,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8, shuffle_partitions=8, app="attrition-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="attrition-ckpt-"))
-    yield session
+    yield local_session(cores=8, shuffle_partitions=8, app="attrition-tests")
 
 
 @pytest.fixture(scope="session")
