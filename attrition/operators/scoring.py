@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from attrition import preset
 from attrition.functions.numeric import round_half_even
-from attrition.functions.ordered import row_numbers, text_bucket
+from attrition.functions.ordered import row_numbers
 from attrition.operators.features import engineered_columns
+from attrition.session import cut_lineage
 from attrition.sources.tables import read_table
 
 MAX_TERM_ROWS = 100_000
@@ -174,14 +175,13 @@ def score(df: DataFrame, model: Model, id_col: str = preset.ID, keep: Sequence[s
 def rank_by_risk(scored: DataFrame, id_col: str = preset.ID, score_col: str = "churn_probability", name: str = "rank") -> DataFrame:
     """Number rows 1..n by score descending, ties by id ascending, without a single-task sort.
 
-    Buckets are (score, id prefix): order-preserving for (score desc, id asc), and a
-    score shared by very many customers is still spread over tasks by id prefix.
-    Scores carry 4 decimals, so the bucket table has at most 10,001 x prefixes rows.
+    Rows are dealt out by ranges of (score, id), which stay even when very many customers
+    share a score; each range is numbered on its own and moved by the rows before it.
     """
+    dealt = scored.repartitionByRange(F.desc(score_col), F.asc(id_col)).withColumn("_range", F.spark_partition_id())
     return row_numbers(
-        scored, [], [(score_col, True), (id_col, False)],
-        buckets=[(F.col(score_col), True), (text_bucket(id_col, 2), False)], name=name,
-    )
+        cut_lineage(dealt), [], [(score_col, True), (id_col, False)], buckets=[(F.col("_range"), False)], name=name
+    ).drop("_range")
 
 
 def tier_counts(scored: DataFrame) -> DataFrame:

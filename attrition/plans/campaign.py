@@ -145,7 +145,7 @@ def budget_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_policy(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """The campaign policy table from out-of-fold scores, written with its tier bounds."""
-    champion = read_table(spark, data_dir, "model_versions").filter(F.col("role") == "champion")
+    champion = read_table(spark, data_dir, "model_versions").filter(F.col("role") == "champion").orderBy(F.desc("created_at"))
     econ = champion.select("offer_cost", "success_rate").limit(1)
     st = _oof_selected(spark, data_dir)
     g = P.grid()
@@ -159,7 +159,9 @@ def threshold_policy(spark: SparkSession, data_dir: str, report_dir: str | None
     others = P.profit_at_cutoffs(st, [], cuts).crossJoin(F.broadcast(econ))
     others = P.with_economics(others, F.col("offer_cost"), F.col("success_rate"))
     cols = ["strategy", "threshold", *ECON]
-    policy = best.select(*cols).unionByName(others.select(*cols))
+    names = spark.createDataFrame([(n,) for n in ("profit_optimal", *BUDGETS, "contact_all", "contact_none", "default")], "strategy string")
+    found = best.select(*cols).unionByName(others.select(*cols))
+    policy = names.join(found, "strategy", "left").na.fill(0, ECON).select(*cols)
     tiers = best.select(
         F.col("threshold").alias("high_from"), (F.col("threshold") / 2).alias("medium_from"), F.lit(0.0).alias("low_from")
     )

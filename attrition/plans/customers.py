@@ -14,6 +14,7 @@ from attrition.operators import features as FE
 from attrition.operators import quality as Q
 from attrition.operators import sampling as SP
 from attrition.sources import tables
+from attrition.session import cut_lineage
 from attrition.sources.sinks import output_dir, write_splits, write_table
 
 ID, LABEL = preset.ID, preset.LABEL
@@ -76,7 +77,7 @@ def prepare_dataset(
 ) -> DataFrame:
     """Validate, clean, split 70/15/15 by label with folds, and write the splits.
 
-    Fails when fewer than ``min_rows`` customers are accepted. The split table is
+    Fails before any split is written when fewer than ``min_rows`` customers are accepted. The split table is
     written once (partitioned by split, Parquet and CSV) and the returned
     DataFrame reads it back, so later steps do not recompute the lineage.
     """
@@ -85,13 +86,13 @@ def prepare_dataset(
     accepted, rejected = Q.split_clean(raw)
     out = output_dir(raw, out_dir, "prepared_customers")
     write_table(rejected, f"{out}/quarantine")
-    split = SP.split_with_folds(accepted, LABEL, ratios, folds, seed)
-    paths = write_splits(split, out)
-    result = spark.read.parquet(paths["parquet"])
-    n = result.count()
+    accepted = cut_lineage(accepted)
+    n = accepted.count()
     if n < min_rows:
         raise Q.ValidationError(f"only {n} customers accepted, fewer than min_rows={min_rows}")
-    return result.select(*preset.RAW_COLUMNS, "split", "fold")
+    split = SP.split_with_folds(accepted, LABEL, ratios, folds, seed)
+    paths = write_splits(split, out)
+    return spark.read.parquet(paths["parquet"]).select(*preset.RAW_COLUMNS, "split", "fold")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, include_val: bool = True, k: int = preset.FOLDS, seed: int = preset.SEED) -> DataFrame:

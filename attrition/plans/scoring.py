@@ -68,7 +68,7 @@ def contact_list(spark: SparkSession, data_dir: str, tiers: Sequence[str] = ("Hi
 
 def scored_test_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Held-out customers with label, charge, rounded score, prediction and tier, ranked; written as CSV."""
-    versions = tables.read_table(spark, data_dir, "model_versions").filter(F.col("role") == "champion").limit(1)
+    versions = tables.read_table(spark, data_dir, "model_versions").filter(F.col("role") == "champion").orderBy(F.desc("created_at")).limit(1)
     test = tables.read_table(spark, data_dir, "scored_customers").filter(F.col("split") == "test")
     t = test.crossJoin(F.broadcast(versions.select("threshold", "medium_threshold")))
     prob = round_half_even("prob_selected", 4)
@@ -120,8 +120,8 @@ def latest_extract(spark: SparkSession, data_dir: str, path: str | None = None)
     """Rows of the latest extract_month (from ``path``, Parquet or CSV by suffix, or the data folder)."""
     schema = tables.SCHEMAS["customer_extracts"]
     raw = tables.read_by_suffix(spark, path, schema) if path else tables.read_table(spark, data_dir, "customer_extracts")
-    latest = raw.agg(F.max("extract_month").alias("_m"))
-    return raw.join(F.broadcast(latest), raw["extract_month"] == latest["_m"], "left_semi")
+    latest = raw.agg(F.max("extract_month")).first()[0]
+    return raw.where(F.col("extract_month") == F.lit(latest).cast("date"))
 
 
 def _scored_latest(spark: SparkSession, data_dir: str, path: str | None = None, rounded: bool = True) -> tuple[DataFrame, DataFrame, S.Model]:
@@ -183,12 +183,15 @@ def campaign_projection(
 def tier_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-tier counts, shares and mean risk for every monthly extract."""
     model = S.load_model(spark, data_dir)
-    accepted, _ = checked_extract(tables.read_table(spark, data_dir, "customer_extracts"))
+    extracts = tables.read_table(spark, data_dir, "customer_extracts")
+    accepted, _ = checked_extract(extracts)
     scored = S.score(accepted, model, keep=["extract_month"])
     counts = scored.groupBy("extract_month", "risk_tier").agg(
         F.count("*").alias("_k"), F.avg("churn_probability").alias("_mp")
     )
-    months = scored.groupBy("extract_month").agg(F.count("*").alias("_n"))
+    months = extracts.select("extract_month").distinct().join(
+        counts.groupBy("extract_month").agg(F.sum("_k").alias("_n")), "extract_month", "left"
+    )
     tiers = spark.createDataFrame([(t,) for t in preset.TIERS], "risk_tier string")
     grid = months.crossJoin(tiers).join(counts, ["extract_month", "risk_tier"], "left")
     k = F.coalesce("_k", F.lit(0)).cast("long")

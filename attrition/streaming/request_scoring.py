@@ -32,9 +32,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def request_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The request log as a stream; ``path`` is a folder of Parquet files or one file."""
-    reader = spark.readStream.schema(SCHEMAS["scoring_requests"]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS["scoring_requests"])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_directory(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
@@ -45,23 +47,21 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def deduplicated(stream: DataFrame, late: str | None = None) -> DataFrame:
-    """Each request_id once: exact with full state, or bounded by a watermark of ``late``."""
-    if late is None:
-        return stream.dropDuplicates(["request_id"])
-    return stream.withWatermark("received_at", late).dropDuplicates(["request_id", "received_at"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Each request_id once, however late a delivery comes: the state keeps every id."""
+    return stream.dropDuplicates(["request_id"])
 
 
-def run_request_scoring(spark: SparkSession, data_dir: str, out_dir: str, late: str | None = None) -> dict[str, str]:
+def run_request_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Process every request available now into ``out_dir``/scored and ``out_dir``/quarantine."""
     if spark.conf.get(STATE_STORE, None) in (None, ""):
         spark.conf.set(STATE_STORE, ROCKSDB)
     model = S.load_model(spark, data_dir)
     paths = {name: os.path.join(out_dir, name) for name in ("scored", "quarantine")}
-    checked = RQ.checked_requests(deduplicated(request_stream(spark, table_path(data_dir, "scoring_requests")), late), KEEP)
+    checked = RQ.checked_requests(deduplicated(request_stream(spark, table_path(data_dir, "scoring_requests"))), (*KEEP, "body"))
     outputs = {
         "scored": RQ.score_checked(checked, model, KEEP),
-        "quarantine": checked.filter("NOT accepted").select("request_id", "record_index", "sent_customer_id", "errors", *KEEP),
+        "quarantine": checked.filter("NOT accepted").select("request_id", "record_index", "sent_customer_id", "errors", "body", *KEEP),
     }
     running = []
     for name, df in outputs.items():
