@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from attrition import preset
 from attrition.operators import metrics as M
-from attrition.sources.tables import read_table
+from attrition.sources.tables import read_table, table_path
 
 GROUP = ["scope", "method"]
 
@@ -483,3 +483,23 @@ UNION ALL SELECT 'profit_vs_all', pt, p0, pt > p0 FROM pr
 UNION ALL SELECT 'profit_positive', pt, 0.0, pt > 0 FROM pr
 UNION ALL SELECT 'recall_gap', max(gap), 0.05, max(gap) <= 0.05 FROM g
 """
+
+
+LEADERBOARD_METRICS = ("mean_ap", "std_ap", "mean_roc_auc", "std_roc_auc", "pooled_ap", "pooled_roc_auc")
+
+
+def leaderboard_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged model comparisons as one row per run and variant, with the rank before it.
+
+    A metric logged again replaces the earlier value; missing and NaN values don't count.
+    """
+    log = spark.read.parquet(table_path(data_dir, "run_entries"))
+    log = log.where((F.col("job") == "model_comparison") & F.col("variant").isNotNull()).dropDuplicates(["entry_id"])
+    valid = (F.col("kind") == "metric") & F.col("number").isNotNull() & ~F.isnan("number")
+    latest = lambda name: F.max(F.when(valid & (F.col("name") == name), F.struct("logged_at", "entry_id", "number")))["number"]
+    runs = log.groupBy("run_at", "variant").agg(*[latest(m).alias(m) for m in LEADERBOARD_METRICS])
+    best = Window.partitionBy("run_at").orderBy(F.col("mean_ap").desc_nulls_last(), "variant")
+    earlier = Window.partitionBy("variant").orderBy("run_at").rowsBetween(Window.unboundedPreceding, -1)
+    return runs.withColumn("rank", F.when(F.col("mean_ap").isNotNull(), F.row_number().over(best))).withColumn(
+        "previous_rank", F.last("rank", ignorenulls=True).over(earlier)
+    )

@@ -12,7 +12,7 @@ from attrition.functions.stats import chi2_survival
 from attrition.operators import drift, explain
 from attrition.operators.quality import ValidationError
 from attrition.operators.scoring import rank_by_risk
-from attrition.plans import campaign, customers, scoring
+from attrition.plans import campaign, customers, evaluation, requests, scoring
 from attrition.sources.tables import SCHEMAS
 
 
@@ -79,3 +79,28 @@ def test_no_splits_of_a_short_extract(spark, sf0001, scratch):
     with pytest.raises(ValidationError):
         customers.prepare_dataset(spark, sf0001, scratch)
     assert set(os.listdir(scratch)) <= {"quarantine"}
+
+
+def test_leaderboard_of_logged_runs(spark, scratch):
+    entries = [
+        (1, 1, 1, "forest", "mean_ap", 0.6), (2, 1, 1, "booster", "mean_ap", 0.5), (3, 1, 9, "booster", "mean_ap", 0.7),
+        (3, 1, 9, "booster", "mean_ap", 0.7), (4, 2, 2, "forest", "mean_ap", float("nan")), (5, 2, 2, "booster", "std_ap", 0.1),
+        (6, 3, 3, "forest", "mean_ap", 0.6),
+    ]
+    log = spark.createDataFrame(entries, "entry_id long, run int, logged int, variant string, name string, number double").select(
+        "entry_id", F.timestamp_seconds("run").alias("run_at"), F.timestamp_seconds("logged").alias("logged_at"),
+        F.lit("model_comparison").alias("job"), "variant", F.lit("metric").alias("kind"), "name", "number",
+    )
+    log.write.parquet(os.path.join(scratch, "run_entries.parquet"))
+    got = {(r.run_at.second, r.variant): (r.mean_ap, r["rank"], r.previous_rank) for r in evaluation.leaderboard_runs(spark, scratch).collect()}
+    assert got == {
+        (1, "booster"): (0.7, 1, None), (1, "forest"): (0.6, 2, None), (2, "forest"): (None, None, 2),
+        (2, "booster"): (None, None, 1), (3, "forest"): (0.6, 1, 2),
+    }
+
+
+def test_quarantine_summary_counts_what_validation_rejects(spark, sf0001):
+    errors = requests.validate_requests(spark, sf0001).where("NOT accepted").select("request_id", F.size("errors").alias("n")).collect()
+    rows = requests.quarantine_summary(spark, sf0001).collect()
+    assert sum(r.records for r in rows) == sum(e.n for e in errors) > 0
+    assert all(r.requests <= r.records for r in rows) and all(r.requests == r.records for r in rows if r.error == "body:json")
