@@ -6,6 +6,10 @@ depend on the shingle. The earliest dart of a coordinate is the same for two tex
 the probability of their (weighted) Jaccard similarity. A text throws a fixed number of
 darts in all, however long it is. Texts that agree in a band of coordinates are candidates,
 their true similarity decides, and links join them into classes.
+
+A bucket of texts that agree in a band may be large, so its members are first compared with
+a few of them only. That joins nearly all that belong together. What is left apart within a
+bucket is then compared exactly, by way of the rarest shingles.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.llm import text as T
@@ -24,7 +28,7 @@ from attrition.session import cut_lineage
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: 24 bands of 5 coordinates find a pair of similarity 0.8 with probability 0.99993.
 BANDS, BAND_SIZE = 24, 5
-#: Members of a band's bucket are compared with its most connected texts, so many of them.
+#: Members of a band's bucket are first compared with its most connected texts, so many of them.
 PIVOTS = 3
 #: Up to this many document ids are broadcast to pick their texts; more are joined.
 BROADCAST_IDS = 2_000_000
@@ -100,40 +104,81 @@ def _shingle_sets(part: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (node, n, bands) worth comparing, without listing all pairs of a bucket.
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """(key, node, n, members): the buckets of ``texts`` (node, n, bands) that hold more than one text."""
+    banded = texts.select("node", "n", F.explode("bands").alias("key"))
+    shared = banded.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return cut_lineage(banded.join(shared, "key"))
+
+
+def alike(n: str, m: str) -> Column:
+    """Whether sets of ``n`` and ``m`` elements can be similar enough at all."""
+    return F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of bucket members worth comparing first, without listing all pairs of a bucket.
 
     Every member of a bucket is paired with the bucket's ``PIVOTS`` members that share most
     buckets with others: copies drift apart, but stay near the text they come from.
     """
-    banded = texts.select("node", "n", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    members = cut_lineage(banded.join(shared, "key"))
     ties = members.groupBy("node").agg(F.sum("members").alias("ties"))
     ranked = members.join(ties, "node").withColumn(
         "rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("ties"), "node"))
     )
     pivots = ranked.where(F.col("rank") <= PIVOTS).select("key", F.col("node").alias("pivot"), F.col("n").alias("pivot_n"))
-    alike = F.least("n", "pivot_n") >= SIMILARITY * F.greatest("n", "pivot_n")
     return (
-        members.join(pivots, "key").where((F.col("node") != F.col("pivot")) & alike)
+        members.join(pivots, "key").where((F.col("node") != F.col("pivot")) & alike("n", "pivot_n"))
         .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
     )
 
 
+def missed(docs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may link components (node, component) which still share a bucket.
+
+    Two sets of similarity 0.8 have more than four fifths of the larger one's elements in
+    common, so they meet within the rarest fifth of each. Shingles that only one component
+    uses come first in that order and lead to no pair: a text with a fifth of its own
+    words needs no comparison at all.
+    """
+    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    loose = cut_lineage(placed.join(split, "key", "left_semi").select("node", "component").distinct())
+    sets = shingle_sets(docs, loose.select("node")).join(loose, "node")
+    used = cut_lineage(sets.select("node", "component", F.size("set").alias("n"), F.explode("set").alias("shingle")))
+    shared = (
+        used.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high").select("shingle", "uses")
+    )
+    text = Window.partitionBy("node")
+    own = F.col("n") - F.count("*").over(text)
+    rank = own + F.row_number().over(text.orderBy("uses", "shingle"))
+    rare = cut_lineage(
+        used.join(shared, "shingle").withColumn("rank", rank)
+        .where(F.col("rank") <= F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1).select("shingle", "node", "component", "n")
+    )
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"))
+    return (
+        rare.join(other, "shingle").where((F.col("node") > F.col("b")) & (F.col("component") != F.col("other")) & alike("n", "m"))
+        .select(F.col("node").alias("a"), "b").distinct()
+    )
+
+
+def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, set) of the documents whose id is among the distinct ``nodes``."""
+    side = F.broadcast(nodes) if nodes.count() <= BROADCAST_IDS else nodes
+    found = docs.select(F.col("doc_id").alias("node"), "text").join(side, "node", "left_semi")
+    return found.select("node", F.arrow_udf(T.by_slices(_shingle_sets), "array<int>")("text").alias("set")).dropDuplicates(["node"])
+
+
 def similar(docs: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The ``pairs`` (a, b) of document ids whose shingle sets have a Jaccard similarity of ``least`` or more."""
     pairs = cut_lineage(pairs)
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = cut_lineage(
-        docs.join(side, "doc_id", "left_semi").select("doc_id", F.arrow_udf(T.by_slices(_shingle_sets), "array<int>")("text").alias("set"))
-        .dropDuplicates(["doc_id"])
-    )
+    sets = cut_lineage(shingle_sets(docs, cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())))
     common = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b")
-        .join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a")
+        pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+        .join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
         .where(common >= least * (F.size("x") + F.size("y") - common)).select("a", "b")
     )
 
@@ -152,9 +197,17 @@ def classes(docs: DataFrame) -> DataFrame:
         marked.where("doc_id is not null and text_key is not null")
         .groupBy("text_key").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     )
-    found = components(similar(docs, candidates(texts)))
-    named = texts.select("text_key", "node").join(found, "node", "left")
-    named = named.select("text_key", F.coalesce("component", "node").alias("class_id"))
+    members = bucket_members(texts)
+    found = cut_lineage(components(similar(docs, candidates(members))))
+    component = texts.select("text_key", "node").join(found, "node", "left").select(
+        "text_key", "node", F.coalesce("component", "node").alias("component")
+    )
+    late = similar(docs, missed(docs, members, found))
+    for end in ("a", "b"):
+        late = late.join(component.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end)
+    joined = components(late.select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
+    named = component.join(joined.select(F.col("node").alias("component"), F.col("component").alias("larger")), "component", "left")
+    named = named.select("text_key", F.coalesce("larger", "component").alias("class_id"))
     class_id = F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
     return marked.select("doc_id", "text_key").join(named, "text_key", "left").select("doc_id", "text_key", class_id.alias("class_id"))
 

@@ -170,6 +170,22 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == parent
 
 
+def test_links_between_parts_of_a_bucket_are_found(spark):
+    # Texts that drift away from each other step by step: only neighbours are similar.
+    words = make_words(7, 260, 100000).split()
+    texts = [" ".join(words[10 * i : 10 * i + 140]) for i in range(12)] + [make_words(8, 140, 100000), "one two", ""]
+    docs = documents(spark, texts)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    links = {(b, a) for a, b in combinations(range(12), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    members = docs.select(F.lit(0).alias("key"), F.col("doc_id").alias("node"))
+    none = spark.createDataFrame([], "node long, component long")
+    pairs = dedup.missed(docs, members, none)
+    assert {tuple(r) for r in dedup.similar(docs, pairs).collect()} == links and len(links) == 11
+    assert {n for r in pairs.collect() for n in r} == set(range(12))
+    joined = spark.createDataFrame([(i, 0) for i in range(12)], "node long, component long")
+    assert dedup.missed(docs, members, joined).count() == 0
+
+
 def test_weighted_signatures_estimate_weighted_similarity():
     weight = {0: {1: 3.0, 2: 1.0, 3: 0.5, 5: 6.0}, 1: {1: 1.5, 2: 1.0, 4: 2.0, 5: 5.0}}
     row, element, heavy = zip(*[(r, e, w) for r, ws in weight.items() for e, w in ws.items()])
