@@ -139,7 +139,8 @@ def missed(docs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
     Two sets of similarity 0.8 have more than four fifths of the larger one's elements in
     common, so they meet within the rarest fifth of each. Shingles that only one component
     uses come first in that order and lead to no pair: a text with a fifth of its own
-    words needs no comparison at all.
+    words needs no comparison at all. The first shingle that two texts share in this order
+    must also leave enough behind it in both, so texts of equal length meet within a ninth.
     """
     placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -155,11 +156,14 @@ def missed(docs: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
     rank = own + F.row_number().over(text.orderBy("uses", "shingle"))
     rare = cut_lineage(
         used.join(shared, "shingle").withColumn("rank", rank)
-        .where(F.col("rank") <= F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1).select("shingle", "node", "component", "n")
+        .where(F.col("rank") <= F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1)
+        .select("shingle", "node", "component", "n", (F.col("n") - F.col("rank") + 1).alias("left"))
     )
-    other = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"))
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"), F.col("left").alias("left_b"))
+    enough = F.least("left", "left_b") * (1 + SIMILARITY) >= SIMILARITY * (F.col("n") + F.col("m")) - 1e-6
     return (
-        rare.join(other, "shingle").where((F.col("node") > F.col("b")) & (F.col("component") != F.col("other")) & alike("n", "m"))
+        rare.join(other, "shingle")
+        .where((F.col("node") > F.col("b")) & (F.col("component") != F.col("other")) & alike("n", "m") & enough)
         .select(F.col("node").alias("a"), "b").distinct()
     )
 
