@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a wrapper. Their element trees are aligned by simple tree
-matching and merged into one template per host: text that keeps standing in the same
-slot belongs to the wrapper, slots whose text varies hold content. Elements that say
-themselves what they are (menus, footers, adverts, forms, comments) never enter a tree.
+Pages of one host share a wrapper: text that keeps standing in the same slot belongs to it,
+slots whose text varies hold content. A slot is a kind of block at a place in the element
+tree. Elements that say themselves what they are
+(menus, footers, adverts, forms, comments) never enter a tree.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import html
 import os
-import pickle
 import re
 from collections.abc import Iterator
 
@@ -21,13 +20,8 @@ from pyspark.sql import functions as F
 
 from attrition.session import cut_lineage
 
-#: Text of a slot is constant when it is on this share of a host's pages, and on so many at least.
-#: Copies of an article within a host stay far below it.
+#: Text is constant when it is on this share of the contents of its host, and on so many at least.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 5
-#: Frequent texts remembered per slot. The counts of a bounded summary never exceed the true ones.
-SLOT_TEXTS = 128
-#: Templates kept at once while a partition is read.
-HOSTS_AT_ONCE = 2000
 #: Up to this size in total, wrappers are sent to every executor.
 BROADCAST_BYTES = 16 << 20
 
@@ -108,7 +102,7 @@ def parse(page: str) -> tuple[list, bool]:
         if tag in ("article", "main"):  # ends a menu or page header that was left open
             while len(stack) > 1 and stack[-1][1] is None and stack[-1][0] in ("nav", "header", "head", "ul", "li"):
                 stack.pop()
-        names = _names(found[3]) if found[3] else []
+        names = _names(_NAMED, found[3]) if found[3] else []
         unwanted = _NOT_ARTICLE if tag == "article" else _NOT_CONTENT
         if (
             stack[-1][1] is None or tag in _SKIP or tag == "header" and not articles or tag == "article" and articles
@@ -116,7 +110,7 @@ def parse(page: str) -> tuple[list, bool]:
         ):
             stack.append((tag, None))
         elif tag in _TREE:
-            node = [".".join([tag, *names]), []]
+            node = [" ".join([tag, *names]), []]
             stack[-1][1][1].append(node)
             stack.append((tag, node))
             articles += tag == "article"
@@ -125,107 +119,42 @@ def parse(page: str) -> tuple[list, bool]:
     return root, marked
 
 
-def _names(attributes: str) -> list[str]:
-    return sorted({x for m in _NAMED.finditer(attributes) for x in "".join(m.groups("")).split()})
-
-
-def _key(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little")
-
-
-def slots(node: list) -> list:
-    """A tree for matching: neighbouring leaves of one kind form one slot, [key, {text hash: pages}]."""
-    out: list = []
-    for child in node[1]:
-        if child[0][0] != "#":
-            out.append(slots(child))
-        elif out and out[-1][0] == child[0]:
-            out[-1][1][_key(child[1])] = 1
-        else:
-            out.append([child[0], {_key(child[1]): 1}])
-    return [node[0], out]
-
-
-def align(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the largest order-preserving match of two nodes' children."""
-    left, right = a[1], b[1]
-    if isinstance(left, dict) or isinstance(right, dict):
-        return 1, []
-    if [x[0] for x in left] == [x[0] for x in right]:
-        return 1 + len(left), [(i, i) for i in range(len(left))]
-    weight = [[align(x, y)[0] if x[0] == y[0] else 0 for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight[i][j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return 1 + best[-1][-1], pairs[::-1]
-
-
-def merge(a: list, b: list) -> list:
-    """One template from two: matched slots add up their texts, unmatched ones are both kept in order."""
-    if isinstance(a[1], dict):
-        total = a[1] | {k: v + a[1].get(k, 0) for k, v in b[1].items()}
-        if len(total) > SLOT_TEXTS:
-            floor = sorted(total.values(), reverse=True)[SLOT_TEXTS]
-            total = {k: v - floor for k, v in total.items() if v > floor}
-        return [a[0], total]
-    out, i, j = [], 0, 0
-    for p, q in [*align(a, b)[1], (len(a[1]), len(b[1]))]:
-        out += a[1][i:p] + b[1][j:q]
-        if p < len(a[1]):
-            out.append(merge(a[1][p], b[1][q]))
-        i, j = p + 1, q + 1
-    return [a[0], out]
-
-
-def constants(pages: int, template: list) -> list | None:
-    """The template with only those texts that stand still in their slots; None if there are none."""
-    least, found = max(CONSTANT_PAGES, CONSTANT_SHARE * pages), False
-
-    def prune(node: list) -> list:
-        nonlocal found
-        if isinstance(node[1], list):
-            return [node[0], [prune(x) for x in node[1]]]
-        still = {k: v for k, v in node[1].items() if v >= least}
-        found |= bool(still)
-        return [node[0], still]
-
-    pruned = prune(template)
-    return pruned if found else None
-
-
-def content(tree: list, marked: bool, wrapper: list | None = None) -> list[str]:
-    """The blocks of a page that its host's wrapper doesn't hold, in page order.
+def _names(pattern: re.Pattern, attributes: str) -> list[str]:
+    return sorted({x for m in pattern.finditer(attributes) for x in "".join(m.groups("")).split()})
 
-    If the page marks its article, only blocks inside it count.
+
+def _key(*parts: str) -> int:
+    joined = "\0".join(parts).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(joined, digest_size=8).digest(), "little", signed=True)
+
+
+def blocks(tree: list) -> Iterator[tuple[str, bool, tuple[str, str]]]:
+    """(text, whether inside an article, slots) of a tree's leaves in page order.
+
+    A leaf's slot is its path with the names of the elements.
     """
-    blocks: list[str] = []
 
-    def walk(node: list, shape: list | None, wrapper: list | None, inside: bool) -> None:
-        inside = inside or node[0].split(".")[0] == "article"
-        match = dict(align(shape, wrapper)[1]) if wrapper else {}
-        number, last = -1, ""
+    def walk(node: list, inside: bool, named: str, bare: str) -> Iterator[tuple[str, bool, tuple[str, str]]]:
+        tag = node[0].split(" ")[0]
+        inside, named, bare = inside or tag == "article", f"{named}/{node[0]}", f"{bare}>{tag}"
         for child in node[1]:
-            leaf = child[0][0] == "#"
-            number += not leaf or child[0] != last
-            last = child[0] if leaf else ""
-            slot = wrapper[1][match[number]] if number in match else None
-            if not leaf:
-                walk(child, shape and shape[1][number], slot, inside)
-            elif inside and not (slot and _key(child[1]) in slot[1]):
-                blocks.append(child[1])
+            if child[0][0] == "#":
+                yield child[1], inside, (named + child[0],)
+            else:
+                yield from walk(child, inside, named, bare)
 
-    walk(tree, slots(tree) if wrapper else None, wrapper, not marked)
-    return blocks
+    return walk(tree, False, "", "")
+
+
+def content(tree: list, marked: bool, wrapper: frozenset[int] = frozenset()) -> list[str]:
+    """The blocks of a page that its host's wrapper doesn't hold, in page order.
+
+    If the page marks its article, only blocks inside it count.
+    """
+    return [
+        text for text, inside, slots in blocks(tree)
+        if (inside or not marked) and not (wrapper and any(_key(s, text) in wrapper for s in slots))
+    ]
 
 
 def host(url: str = "url"):
@@ -233,60 +162,64 @@ def host(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host whose pages share constant text: host, wrapper.
+def _outline(page: pa.Array) -> pa.Array:
+    """Each page's distinct texts by slot: hashes of the slot and of both."""
+    found = []
+    for p in page:
+        leaves = list(blocks(parse(p.as_py() or "")[0]))
+        found.append([{"slot": _key(s), "mark": m} for m, s in {_key(s, text): s for text, _, slots in leaves for s in slots}.items()])
+    kind = pa.list_(pa.struct([("slot", pa.int64()), ("mark", pa.int64())]))
+    return pa.array(found, kind)
 
-    Every task merges the pages it reads; only these small templates are shuffled, so a
-    host with most of the pages is merged from as many parts as there are tasks.
+
+def repeated(outlines: DataFrame) -> DataFrame:
+    """(host, mark, share) of texts on ``CONSTANT_PAGES`` or more contents of a host.
+
+    ``outlines``: host, content, found. ``share`` is that of the host's contents.
     """
+    rows = outlines.select("host", "content", F.explode("found").alias("f")).select("host", "content", "f.*").distinct()
+    texts = rows.groupBy("host", "slot", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= CONSTANT_PAGES)
+    hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("contents"))
+    return texts.join(hosts, "host").select("host", "mark", (F.col("n") / F.col("contents")).alias("share"))
+
+
+def wrappers_of(constant: DataFrame) -> DataFrame:
+    """One row per host: host, wrapper (the marks of its constant texts)."""
+    return constant.groupBy("host").agg(F.array_join(F.array_sort(F.collect_set(F.col("mark").cast("string"))), ",").alias("wrapper"))
 
-    def templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[str, tuple[int, list]] = {}
-
-        def emit() -> pa.RecordBatch:
-            rows = {"host": list(merged), "template": [pickle.dumps(t) for t in merged.values()]}
-            merged.clear()
-            return pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), ("template", pa.binary())]))
-
-        for batch in batches:
-            for name, page in zip(batch.column("host"), batch.column("html")):
-                name, shape = name.as_py(), slots(parse(page.as_py() or "")[0])
-                n, known = merged.get(name, (0, None))
-                merged[name] = (n + 1, merge(known, shape) if known else shape)
-                if len(merged) >= HOSTS_AT_ONCE:
-                    yield emit()
-        yield emit()
-
-    def join(table: pa.Table) -> pa.Table:
-        total, whole = 0, None
-        for part in table.column("template"):
-            n, tree = pickle.loads(part.as_py())
-            total, whole = total + n, merge(whole, tree) if whole else tree
-        wrapper = constants(total, whole)
-        rows = {"host": [table.column("host")[0].as_py()] if wrapper else [], "wrapper": [pickle.dumps(wrapper)] if wrapper else []}
-        return pa.table(rows, pa.schema([("host", pa.string()), ("wrapper", pa.binary())]))
 
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """One row per host whose pages share constant text: host, wrapper."""
     named = pages.select(host().alias("host"), "html").where("host != ''")
-    return named.mapInArrow(templates, "host string, template binary").groupBy("host").applyInArrow(join, "host string, wrapper binary")
+    outlined = named.select("host", F.monotonically_increasing_id().alias("content"), F.arrow_udf(_outline, "array<struct<slot: long, mark: long>>")("html").alias("found"))
+    return wrappers_of(repeated(cut_lineage(outlined)).where(F.col("share") >= CONSTANT_SHARE))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """Add ``text``, the main text of each page: its blocks joined by newlines, empty if there are none.
+def read_texts(pages: DataFrame, wrappers: DataFrame, whole: bool = False) -> DataFrame:
+    """Add ``text`` to pages (host, html): their blocks outside the host's wrapper, joined by newlines.
 
-    A null page is empty. Pages without a host are read without a wrapper. Wrappers are
-    broadcast if they are small, else joined by host.
+    ``whole``: also blocks outside a marked article. Wrappers are broadcast if they are
+    small, else joined by host.
     """
-    wrappers = cut_lineage(induce_wrappers(pages))
+    wrappers = cut_lineage(wrappers)
     size = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
     side = F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers.hint("shuffle_hash")
 
     def read(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        known = {None: None} | {w: pickle.loads(w) for w in wrapper.unique().to_pylist() if w}
-        texts = ("\n".join(content(*parse(p.as_py() or ""), known[w.as_py()])) for p, w in zip(page, wrapper))
-        return pa.array(texts, pa.string())
+        known = {w: frozenset(map(int, w.split(","))) if w else frozenset() for w in wrapper.unique().to_pylist()}
+        trees = (parse(p.as_py() or "") for p in page)
+        return pa.array(["\n".join(content(t, m and not whole, known[w.as_py()])) for (t, m), w in zip(trees, wrapper)], pa.string())
 
-    joined = pages.withColumn("_host", host()).join(side.withColumnRenamed("host", "_host"), "_host", "left")
-    return joined.withColumn("text", F.arrow_udf(read, "string")("html", "wrapper")).drop("_host", "wrapper")
+    return pages.join(side, "host", "left").withColumn("text", F.arrow_udf(read, "string")("html", "wrapper")).drop("wrapper")
+
+
+def extract_text(pages: DataFrame) -> DataFrame:
+    """Add ``text``, the main text of each page: its blocks joined by newlines, empty if there are none.
+
+    A null page is empty. Pages without a host are read without a wrapper.
+    """
+    named = pages.select(F.struct("*").alias("page"), host().alias("host"), "html")
+    return read_texts(named, induce_wrappers(pages)).select("page.*", "text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

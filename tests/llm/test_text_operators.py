@@ -224,6 +224,19 @@ def test_text_that_a_host_repeats_is_its_wrapper(spark):
     assert got == {i: f"story {i}" for i in range(8)} | {8: "Welcome\nstory 8\nRead more", 9: ""}
 
 
+def extracted(spark, bodies):
+    """The texts of made-up pages of one host."""
+    pages = [(i, f"http://h.org/{i}", f"<body>{b}</body>") for i, b in enumerate(bodies)]
+    rows = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.page_id)]
+
+
+def test_lines_between_many_paragraphs_are_found(spark):
+    stories = [[make_words(1000 * i + k, 6, 10000) for k in range(150)] for i in range(12)]
+    pages = ["<div>" + "<p>Read on below</p>".join(f"<p>{p}</p>" for p in s) + "</div>" for s in stories]
+    assert extracted(spark, pages) == ["\n".join(s) for s in stories]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a/", "same"), (1, "http://b/\r\nX: y", "same"), (2, None, None), (5, "http://c/", ""), (7, "u", "é" * 300000), (None, "v", "same")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
