@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from attrition.session import cut_lineage
 
-#: Text is constant when it is on this share of the contents of its host, and on so many at least.
+#: Text is constant when it is on this share of the contents that have its slot, and on so many at least.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 5
 #: Up to this size in total, wrappers are sent to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -175,12 +175,12 @@ def _outline(page: pa.Array) -> pa.Array:
 def repeated(outlines: DataFrame) -> DataFrame:
     """(host, mark, share) of texts on ``CONSTANT_PAGES`` or more contents of a host.
 
-    ``outlines``: host, content, found. ``share`` is that of the host's contents.
+    ``outlines``: host, content, found. ``share`` is that of the contents which have the slot.
     """
     rows = outlines.select("host", "content", F.explode("found").alias("f")).select("host", "content", "f.*").distinct()
     texts = rows.groupBy("host", "slot", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= CONSTANT_PAGES)
-    hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("contents"))
-    return texts.join(hosts, "host").select("host", "mark", (F.col("n") / F.col("contents")).alias("share"))
+    slots = rows.select("host", "content", "slot").distinct().groupBy("host", "slot").agg(F.count("*").alias("contents"))
+    return texts.join(slots, ["host", "slot"]).select("host", "mark", (F.col("n") / F.col("contents")).alias("share"))
 
 
 def wrappers_of(constant: DataFrame) -> DataFrame:

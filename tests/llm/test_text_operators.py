@@ -231,6 +231,12 @@ def extracted(spark, bodies):
     return [r.text for r in sorted(rows, key=lambda r: r.page_id)]
 
 
+def test_each_layout_of_a_host_has_its_wrapper(spark):
+    stories = [make_words(i, 20, 10000) for i in range(18)]
+    layouts = ['<div class="news"><p>Latest news</p><p>{}</p></div>', '<div class="shop"><p>In stock</p><p>{}</p></div>', "<section><p>Our team</p><p>{}</p></section>"]
+    assert extracted(spark, [layouts[i % 3].format(s) for i, s in enumerate(stories)]) == stories
+
+
 def test_lines_between_many_paragraphs_are_found(spark):
     stories = [[make_words(1000 * i + k, 6, 10000) for k in range(150)] for i in range(12)]
     pages = ["<div>" + "<p>Read on below</p>".join(f"<p>{p}</p>" for p in s) + "</div>" for s in stories]
