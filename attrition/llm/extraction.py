@@ -37,6 +37,7 @@ _BLOCK = frozenset(
 _TREE = frozenset("article blockquote div dl header main ol section table ul figure details".split())
 _SPACE = frozenset("br td th img wbr".split())
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+_KIND = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _NOT_CONTENT = re.compile(
     r"(?!(?:has|with|without|no|is)[-_])(?:[a-z0-9]+[-_]+){0,2}(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|"
     r"promos?|promotions?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|sidebar|complementary|menu|nav|"
@@ -50,7 +51,8 @@ _NOT_ARTICLE = re.compile(r"(?:ads?|adverts?|sponsored|comments?)(?:[-_][a-z0-9]
 def parse(page: str) -> tuple[list, bool]:
     """The tree of a page's possible content, and whether the page marks its article.
 
-    A node is [key, children]; a leaf is [key, text]. Text is decoded, its white space
+    A node is [key, children]; a leaf is [key, text]. An element's key is its tag and those
+    of its class and role names that have no digits, as numbers tell pages apart. Text is decoded, its white space
     is single spaces, and a leaf never spans two blocks. Tags may be unclosed or crossed.
     """
     root: list = ["body", []]
@@ -110,7 +112,8 @@ def parse(page: str) -> tuple[list, bool]:
         ):
             stack.append((tag, None))
         elif tag in _TREE:
-            node = [" ".join([tag, *names]), []]
+            kinds = [n for n in _names(_KIND, found[3]) if not re.search(r"\d", n)] if names else []
+            node = [" ".join([tag, *kinds]), []]
             stack[-1][1][1].append(node)
             stack.append((tag, node))
             articles += tag == "article"
@@ -131,7 +134,8 @@ def _key(*parts: str) -> int:
 def blocks(tree: list) -> Iterator[tuple[str, bool, tuple[str, str]]]:
     """(text, whether inside an article, slots) of a tree's leaves in page order.
 
-    A leaf's slot is its path with the names of the elements.
+    A leaf has two slots, its path with the names of the elements and that of the tags alone:
+    names tell layouts apart, but may also differ from page to page.
     """
 
     def walk(node: list, inside: bool, named: str, bare: str) -> Iterator[tuple[str, bool, tuple[str, str]]]:
@@ -139,7 +143,7 @@ def blocks(tree: list) -> Iterator[tuple[str, bool, tuple[str, str]]]:
         inside, named, bare = inside or tag == "article", f"{named}/{node[0]}", f"{bare}>{tag}"
         for child in node[1]:
             if child[0][0] == "#":
-                yield child[1], inside, (named + child[0],)
+                yield child[1], inside, (named + child[0], bare + child[0])
             else:
                 yield from walk(child, inside, named, bare)
 

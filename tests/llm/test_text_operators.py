@@ -231,6 +231,12 @@ def extracted(spark, bodies):
     return [r.text for r in sorted(rows, key=lambda r: r.page_id)]
 
 
+def test_wrapper_inside_numbered_elements_is_found(spark):
+    page = '<article id="post-{0}" class="post-{0} {1}"><p>Share your view</p><p>{2}</p></article>'
+    stories = [make_words(i, 20, 10000) for i in range(8)]
+    assert extracted(spark, [page.format(i, "abcdefgh"[i], s) for i, s in enumerate(stories)]) == stories
+
+
 def test_each_layout_of_a_host_has_its_wrapper(spark):
     stories = [make_words(i, 20, 10000) for i in range(18)]
     layouts = ['<div class="news"><p>Latest news</p><p>{}</p></div>', '<div class="shop"><p>In stock</p><p>{}</p></div>', "<section><p>Our team</p><p>{}</p></section>"]
