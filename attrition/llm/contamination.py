@@ -57,8 +57,12 @@ def _occurrences(docs: DataFrame, terms: DataFrame, *keep: Column) -> DataFrame:
     )
 
 
-def rarest_terms(docs: DataFrame, searched: DataFrame) -> DataFrame:
-    """Each window with its ``term`` that is rarest in the documents, and the term's ``offset``."""
+def rarest_terms(docs: DataFrame, searched: DataFrame, near: float | None = None) -> DataFrame:
+    """Each window with its ``term`` that is rarest in the documents, and the term's ``offset``.
+
+    With ``near``, one row for each of its rarest terms, so many that no place with that
+    share of the window's distinct terms can lack them all.
+    """
     terms = searched.select(F.explode("terms").alias("term")).select(F.lower("term").alias("term")).distinct()
     texts = docs.select(words("text").alias("_words"))
     counts = cut_lineage(
@@ -66,11 +70,15 @@ def rarest_terms(docs: DataFrame, searched: DataFrame) -> DataFrame:
         .na.fill(0, ["count"])
     )
     each = searched.select("item_id", "terms", F.posexplode("terms").alias("offset", "_word"))
-    first = F.min(F.struct("count", "term", "offset")).alias("rarest")
-    return (
-        each.join(counts, F.lower("_word") == F.col("term")).groupBy("item_id", "terms").agg(first)
-        .select("item_id", "terms", "rarest.term", "rarest.offset")
-    )
+    each = each.join(counts, F.lower("_word") == F.col("term"))
+    if near is None:
+        rarest = each.groupBy("item_id", "terms").agg(F.min(F.struct("count", "term", "offset")).alias("rarest"))
+    else:
+        distinct = each.groupBy("item_id", "terms", "_word", "term", "count").agg(F.min("offset").alias("offset"))
+        listed = distinct.groupBy("item_id", "terms").agg(F.array_sort(F.collect_list(F.struct("count", "term", "offset"))).alias("all"))
+        enough = F.size("all") - F.ceil(near * F.size("all")).cast("int") + 1
+        rarest = listed.select("item_id", "terms", F.explode(F.slice("all", 1, enough)).alias("rarest"))
+    return rarest.select("item_id", "terms", "rarest.term", "rarest.offset")
 
 
 def _in_scans(terms: DataFrame, scan) -> DataFrame:
@@ -96,13 +104,27 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int = WINDOW - 1) -> Data
     ))
 
 
+def _places(found: DataFrame) -> DataFrame:
+    """Matches (start, exact) without those inexact ones that overlap another match of their window."""
+    key, length = ["doc_id", "text_key", "item_id", "terms"], F.size("terms")
+    listed = found.groupBy(*key).agg(
+        F.collect_set(F.when(F.col("exact"), F.col("start"))).alias("same"),
+        F.array_sort(F.collect_set(F.when(~F.col("exact"), F.col("start")))).alias("others"),
+    )
+    apart = F.filter("others", lambda s: ~F.exists("same", lambda e: F.abs(s - e) < length))
+    is_next = lambda kept, s: F.coalesce(s - F.array_max(kept) >= length, F.lit(True))
+    first = F.aggregate(apart, F.array().cast("array<int>"), lambda kept, s: F.when(is_next(kept, s), F.array_append(kept, s)).otherwise(kept))
+    marked = lambda starts, exact: F.transform(starts, lambda s: F.struct(s.alias("start"), F.lit(exact).alias("exact")))
+    return listed.select(*key, F.inline(F.concat(marked(F.col("same"), True), marked(first, False))))
+
+
 def find(docs: DataFrame, items: DataFrame, near: float | None = None) -> DataFrame:
     """Where windows of ``items`` occur in ``docs``: doc_id, text_key, item_id, start, length, exact.
 
     With ``near``, also places where at least that share of a window's distinct terms
-    stands around its rarest term in any order; those have ``exact`` false.
+    stands around one of them in any order; those have ``exact`` false.
     """
-    searched = cut_lineage(rarest_terms(docs, cut_lineage(windows(items))))
+    searched = cut_lineage(rarest_terms(docs, cut_lineage(windows(items)), near))
     index = cut_lineage(postings(docs, searched.select("term").distinct()))
     length, start = F.size("terms"), F.col("_at") - F.col("offset")
     phrase = _lower(F.array_join(F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)), length), " "))
@@ -113,6 +135,8 @@ def find(docs: DataFrame, items: DataFrame, near: float | None = None) -> DataFr
     else:
         around = F.split(_lower(F.array_join("around", " ")), " ")
         found = found.where(F.size(F.array_intersect("terms", around)) >= near * F.size(F.array_distinct("terms")))
+        found = _places(found.select("doc_id", "text_key", "item_id", "terms", start.alias("start"), exact.alias("exact")))
+        start, exact = F.col("start"), F.col("exact")
     return found.select("doc_id", "text_key", "item_id", start.alias("start"), length.alias("length"), exact.alias("exact"))
 
 

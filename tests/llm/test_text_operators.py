@@ -145,6 +145,16 @@ def test_near_matches_ignore_order(spark):
     assert [(r.doc_id, r.exact) for r in contamination.find(docs, items, near=0.9).collect()] == [(0, False)]
 
 
+def test_near_matches_survive_a_changed_term(spark):
+    passage = make_words(4, 13, 10000).split()
+    changed = lambda k, word: " ".join([*passage[:k], word, *passage[k + 1 :]])
+    docs = documents(spark, ["a b " + changed(k, "other") for k in range(13)] + [" ".join(passage * 2), passage[0]])
+    items = spark.createDataFrame([(1, " ".join(passage)), (2, changed(5, "unheard"))], "item_id int, text string")
+    got = Counter((r.item_id, r.doc_id, r.start, r.exact) for r in contamination.find(docs, items, near=0.9).collect())
+    assert {k: n for k, n in got.items() if k[0] == 1} == {(1, i, 2, False): 1 for i in range(13)} | {(1, 13, 0, True): 1, (1, 13, 13, True): 1}
+    assert {k for k in got if k[0] == 2} == {(2, 5, 2, False), (2, 13, 0, False), (2, 13, 13, False)}
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     texts = list(ODD) + ["", "one", None]
