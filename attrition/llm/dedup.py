@@ -187,45 +187,67 @@ def similar(docs: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> Dat
     )
 
 
+def text_key(text: str | Column = "text") -> Column:
+    """A hash that tells texts apart; null for a null text."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(column.isNotNull(), F.xxhash64(column))
+
+
 def classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, class_id) per document: its near-duplicate class, named by its smallest id.
+    """(doc_id, text_key, class_key, class_id, kept) per row: its near-duplicate class, and whether it stands for it.
 
     Equal texts share a class; so do texts linked by a similarity of 0.8 or more, directly
     or through others. Texts without words are only equal to each other; a null text is
-    equal to none. Rows without an id join the class of an equal text, or have none.
+    equal to none. ``class_id`` is the smallest id of the class, null if it has no id, and
+    ``class_key`` tells classes apart even where different texts share an id. One row of a
+    class is ``kept``: one with that id.
     """
     marked = cut_lineage(docs.select(
-        "doc_id", F.md5("text").alias("text_key"), F.arrow_udf(T.by_slices(_band_keys), "n long, bands array<long>")("text").alias("s")
-    ).select("doc_id", "text_key", "s.*"))
+        "doc_id", text_key().alias("text_key"), F.monotonically_increasing_id().alias("row"),
+        F.arrow_udf(T.by_slices(_band_keys), "n long, bands array<long>")("text").alias("s"),
+    ).select("doc_id", "text_key", "row", "s.*"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "row")
     texts = cut_lineage(
-        marked.where("doc_id is not null and text_key is not null")
-        .groupBy("text_key").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands"))
+        marked.where("text_key is not null").groupBy(F.col("text_key").alias("node"))
+        .agg(F.min(order).alias("first"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     )
-    members = bucket_members(texts)
-    found = cut_lineage(components(similar(docs, candidates(members))))
-    component = texts.select("text_key", "node").join(found, "node", "left").select(
-        "text_key", "node", F.coalesce("component", "node").alias("component")
+    keyed = docs.where("text is not null").select(text_key().alias("doc_id"), "text")
+    members = bucket_members(texts.select("node", "n", "bands"))
+    found = cut_lineage(components(similar(keyed, candidates(members))))
+    component = texts.select("node", "first").join(found, "node", "left").select(
+        "node", "first", F.coalesce("component", "node").alias("component")
     )
-    late = similar(docs, missed(docs, members, found))
+    late = similar(keyed, missed(keyed, members, found))
     for end in ("a", "b"):
         late = late.join(component.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in")), end)
     joined = components(late.select(F.col("a_in").alias("a"), F.col("b_in").alias("b")))
     named = component.join(joined.select(F.col("node").alias("component"), F.col("component").alias("larger")), "component", "left")
-    named = named.select("text_key", F.coalesce("larger", "component").alias("class_id"))
-    class_id = F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
-    return marked.select("doc_id", "text_key").join(named, "text_key", "left").select("doc_id", "text_key", class_id.alias("class_id"))
+    named = cut_lineage(named.select(F.col("node").alias("text_key"), "first", F.coalesce("larger", "component").alias("class_key")))
+    chosen = named.groupBy("class_key").agg(F.min("first").alias("first"))
+    named = named.drop("first").join(chosen, "class_key")
+    return marked.select("doc_id", "text_key", "row").join(named, "text_key", "left").select(
+        "doc_id", "text_key", "class_key", F.when(F.col("text_key").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"),
+    )
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest id, with its columns unchanged.
 
-    Documents without an id stay.
+    Documents are told apart by id and text. Of rows that repeat both, one stays.
     """
-    spare = classes(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti")
+    rows = classes(docs).where("text_key is not null").groupBy("doc_id", "text_key")
+    found = cut_lineage(rows.agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"))
+
+    def pick(chosen: DataFrame, how: str) -> DataFrame:
+        side = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
+        return docs.join(side, docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (text_key(docs["text"]) == chosen["text_key"]), how)
+
+    single, again = pick(found, "left_anti"), found.where("kept")
+    return single if again.isEmpty() else single.unionByName(pick(again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of all documents."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    return classes(docs).select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    return classes(docs).select("doc_id", "class_id", "kept")

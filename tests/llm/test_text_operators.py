@@ -180,6 +180,15 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == parent
 
 
+def test_one_row_stays_of_repeated_rows_reused_ids_and_copies_without_id(spark):
+    a, b, c = (make_words(k, 60, 10000) for k in range(3))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b + " end"), (None, c), (None, c), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = Counter([(1, a), (2, b), (None, c), (4, None), (4, None)])
+    assert Counter(tuple(r) for r in dedup.keep_one_per_class(docs).collect()) == want
+    assert Counter(r.class_id for r in dedup.classes(docs).where("kept").collect()) == Counter([1, 2, None, 4, 4])
+
+
 def test_links_between_parts_of_a_bucket_are_found(spark):
     # Texts that drift away from each other step by step: only neighbours are similar.
     words = make_words(7, 260, 100000).split()
