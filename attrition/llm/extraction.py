@@ -2,7 +2,8 @@
 
 Pages of one host share a wrapper: text that keeps standing in the same slot belongs to it,
 slots whose text varies hold content. A slot is a kind of block at a place in the element
-tree. Elements that say themselves what they are
+tree. Texts are counted over the distinct contents of a host, so an article that a host
+shows many times isn't taken for its wrapper. Elements that say themselves what they are
 (menus, footers, adverts, forms, comments) never enter a tree.
 """
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.llm import dedup
 from attrition.session import cut_lineage
 
 #: Text is constant when it is on this share of the contents that have its slot, and on so many at least.
@@ -167,13 +169,14 @@ def host(url: str = "url"):
 
 
 def _outline(page: pa.Array) -> pa.Array:
-    """Each page's distinct texts by slot: hashes of the slot and of both."""
-    found = []
+    """A hash of each page's texts, and its distinct texts by slot: hashes of the slot and of both."""
+    keys, found = [], []
     for p in page:
         leaves = list(blocks(parse(p.as_py() or "")[0]))
+        keys.append(_key(*(text for text, _, _ in leaves)))
         found.append([{"slot": _key(s), "mark": m} for m, s in {_key(s, text): s for text, _, slots in leaves for s in slots}.items()])
     kind = pa.list_(pa.struct([("slot", pa.int64()), ("mark", pa.int64())]))
-    return pa.array(found, kind)
+    return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(found, kind)], names=["texts", "found"])
 
 
 def repeated(outlines: DataFrame) -> DataFrame:
@@ -193,10 +196,28 @@ def wrappers_of(constant: DataFrame) -> DataFrame:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per host whose pages share constant text: host, wrapper."""
+    """One row per host whose contents share constant text: host, wrapper.
+
+    Pages with the same texts are one content, and so are near-duplicates. What stands on
+    every page that has its slot is no sign of a copy, so pages are compared without it.
+    Hosts that repeat no text often enough need no comparison.
+    """
     named = pages.select(host().alias("host"), "html").where("host != ''")
-    outlined = named.select("host", F.monotonically_increasing_id().alias("content"), F.arrow_udf(_outline, "array<struct<slot: long, mark: long>>")("html").alias("found"))
-    return wrappers_of(repeated(cut_lineage(outlined)).where(F.col("share") >= CONSTANT_SHARE))
+    outlined = named.select("host", "html", F.arrow_udf(_outline, "texts long, found array<struct<slot: long, mark: long>>")("html").alias("o"))
+    keyed = outlined.select("host", F.xxhash64("host", "o.texts").alias("content"), "html", "o.found")
+    outlines = cut_lineage(keyed.select("host", "content", "found").dropDuplicates(["content"]))
+    often = cut_lineage(repeated(outlines))
+    if often.isEmpty():
+        return wrappers_of(often)
+    hosts = F.broadcast(often.select("host").distinct())
+    compared = read_texts(
+        keyed.join(hosts, "host", "left_semi").select("host", F.col("content").alias("doc_id"), "html"),
+        wrappers_of(often.where("share = 1")), whole=True,
+    )
+    classes = dedup.classes(cut_lineage(compared.select("doc_id", "text").dropDuplicates(["doc_id"])))
+    same = classes.select(F.col("doc_id").alias("content"), "class_key")
+    contents = outlines.join(same, "content").select("host", F.col("class_key").alias("content"), "found")
+    return wrappers_of(repeated(contents).where(F.col("share") >= CONSTANT_SHARE))
 
 
 def read_texts(pages: DataFrame, wrappers: DataFrame, whole: bool = False) -> DataFrame:

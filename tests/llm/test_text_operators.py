@@ -250,6 +250,15 @@ def extracted(spark, bodies):
     return [r.text for r in sorted(rows, key=lambda r: r.page_id)]
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_of_an_article_are_no_wrapper(spark, edited):
+    article = [make_words(k, 30, 10000) for k in range(8)]
+    copies = [[f"{p} edit{i}" if edited and k == i else p for k, p in enumerate(article)] for i in range(8)]
+    texts = copies + [[make_words(50 + k, 30, 10000)] for k in range(2)]
+    pages = ["<div>" + "".join(f"<p>{p}</p>" for p in t) + "</div>" for t in texts]
+    assert extracted(spark, pages) == ["\n".join(t) for t in texts]
+
+
 def test_wrapper_inside_numbered_elements_is_found(spark):
     page = '<article id="post-{0}" class="post-{0} {1}"><p>Share your view</p><p>{2}</p></article>'
     stories = [make_words(i, 20, 10000) for i in range(8)]
