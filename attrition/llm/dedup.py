@@ -187,10 +187,9 @@ def similar(docs: DataFrame, pairs: DataFrame, least: float = SIMILARITY) -> Dat
     )
 
 
-def text_key(text: str | Column = "text") -> Column:
+def text_key() -> Column:
     """A hash that tells texts apart; null for a null text."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.when(column.isNotNull(), F.xxhash64(column))
+    return F.when(F.col("text").isNotNull(), F.xxhash64("text"))
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -240,8 +239,9 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     found = cut_lineage(rows.agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"))
 
     def pick(chosen: DataFrame, how: str) -> DataFrame:
-        side = F.broadcast(chosen) if chosen.count() <= BROADCAST_IDS else chosen
-        return docs.join(side, docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (text_key(docs["text"]) == chosen["text_key"]), how)
+        side = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        side = F.broadcast(side) if chosen.count() <= BROADCAST_IDS else side
+        return docs.join(side, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), how)
 
     single, again = pick(found, "left_anti"), found.where("kept")
     return single if again.isEmpty() else single.unionByName(pick(again, "left_semi").dropDuplicates(["doc_id", "text"]))
