@@ -12,6 +12,8 @@ for each piece.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,14 +28,27 @@ CONTEXT = 7
 LEAST_LEVEL = 2
 #: Pieces of a signature; comparing them uses one 64-bit word a text.
 MAX_PIECES = 64
+#: Texts are hashed about so many bytes at a time; every byte takes a few 64-bit numbers.
+SLICE_BYTES = 1 << 19
 
 _LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2 ** 64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def cut_levels(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """How many zeros end the hash of the seven bytes up to each byte; a text starts after zeros."""
+@lru_cache(maxsize=2)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, modulo 2 ** 64."""
+    steps = np.full(size, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
+
+
+def possible_cuts(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(position after it, zeros) of the bytes whose last seven bytes hash to a number ending in zeros.
+
+    A text starts after zeros. Hashes with fewer than ``LEAST_LEVEL`` zeros are left out.
+    """
     padded = np.concatenate([np.zeros(CONTEXT - 1, np.uint8), raw, np.zeros(8, np.uint8)])
     context = np.ndarray(len(raw), dtype="<u8", buffer=padded, strides=(1,)) & np.uint64((1 << 8 * CONTEXT) - 1)
     # The first bytes of a text must not see the text before it.
@@ -42,16 +57,9 @@ def cut_levels(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
         at = (starts + k)[starts + k < ends]
         context[at] &= np.uint64(-(1 << 8 * (CONTEXT - 1 - k)) & 0xFFFFFFFFFFFFFFFF)
     hashed = T.mix(context)
-    return np.bitwise_count(~hashed & (hashed - np.uint64(1)))
-
-
-def _powers(base: int, exponents: np.ndarray) -> np.ndarray:
-    """``base`` to each exponent, modulo 2 ** 64."""
-    out, square, left = np.ones(len(exponents), np.uint64), base, exponents.copy()
-    while left.any():
-        out[left & 1 == 1] *= np.uint64(square)
-        square, left = square * square % (1 << 64), left >> 1
-    return out
+    at = np.flatnonzero(hashed & np.uint64((1 << LEAST_LEVEL) - 1) == 0)
+    hashed = hashed[at]
+    return at + 1, np.bitwise_count(~hashed & (hashed - np.uint64(1)))
 
 
 def _signatures(sums: np.ndarray, cuts: np.ndarray, edges: np.ndarray) -> list[str]:
@@ -63,7 +71,7 @@ def _signatures(sums: np.ndarray, cuts: np.ndarray, edges: np.ndarray) -> list[s
     # The end of a text ends its last piece, unless a cut does already.
     ends = np.union1d(cuts, edges[1:][edges[1:] > edges[:-1]])
     starts = np.append(0, ends[:-1])
-    piece = T.mix((sums[ends] - sums[starts]) * _powers(_INVERSE, starts), 13)
+    piece = T.mix((sums[ends] - sums[starts]) * _powers(_INVERSE, _room(len(sums)))[starts], 13)
     letters = np.empty((len(ends), 2), np.uint8)
     letters[:, 0], letters[:, 1] = _LETTERS[piece >> np.uint64(58)], _LETTERS[(piece >> np.uint64(52)) & np.uint64(63)]
     data = letters.tobytes().decode("ascii")
@@ -71,35 +79,37 @@ def _signatures(sums: np.ndarray, cuts: np.ndarray, edges: np.ndarray) -> list[s
     return [data[a:b] for a, b in zip(place[:-1].tolist(), place[1:].tolist())]
 
 
-def fingerprints(part: pa.Array) -> pa.Array:
-    """The fingerprint of each text of a slice; see the module's description."""
+def _room(size: int) -> int:
+    """The next power of two, so that slices of nearly equal size share their powers."""
+    return 1 << max(size - 1, 1).bit_length()
+
+
+def _fingerprints(part: pa.Array) -> pa.Array:
     raw, edges = T.utf8(part)
-    rows = len(part)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    if len(raw):
-        power = np.full(len(raw), _BASE, np.uint64)
-        power[0] = 1
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * np.cumprod(power), out=sums[1:])
-    level = cut_levels(raw, edges)
-    cuts = np.flatnonzero(level >= LEAST_LEVEL) + 1
-    pair, todo, k = [None] * rows, np.ones(rows, bool), LEAST_LEVEL
-    while todo.any():
-        # Room is left for the piece after the last cut.
-        count = np.diff(np.searchsorted(cuts, edges, side="right"))
-        settled = np.flatnonzero(todo & (count < MAX_PIECES))
-        coarser = cuts[level[cuts - 1] > k]
-        if len(settled):
-            fine, coarse = _signatures(sums, cuts, edges), _signatures(sums, coarser, edges)
-            for i in settled.tolist():
-                pair[i] = f"{1 << k}:{fine[i]}:{coarse[i]}"
-            todo[settled] = False
-        cuts, k = coarser, k + 1
-    return pa.array(pair, pa.string())
+    np.cumsum((raw + np.uint64(1)) * _powers(_BASE, _room(len(sums)))[: len(raw)], out=sums[1:])
+    cuts, zeros = possible_cuts(raw, edges)
+    # Each text's level is the first that leaves room for the piece after the last cut.
+    level, left, k = np.full(len(part), -1), cuts, LEAST_LEVEL
+    kept = zeros
+    while (level < 0).any():
+        count = np.diff(np.searchsorted(left, edges, side="right"))
+        level[(level < 0) & (count < MAX_PIECES)] = k
+        left, kept, k = left[kept > k], kept[kept > k], k + 1
+    own = np.repeat(level, np.diff(np.searchsorted(cuts, edges, side="right")))
+    fine, coarse = _signatures(sums, cuts[zeros >= own], edges), _signatures(sums, cuts[zeros > own], edges)
+    return pa.array([f"{1 << k}:{a}:{b}" for k, a, b in zip(level.tolist(), fine, coarse)], pa.string())
+
+
+def fingerprints(part: pa.Array) -> pa.Array:
+    """The fingerprint of each text; see the module's description."""
+    made = [_fingerprints(part.slice(a, n)) for a, n in T.slices(part, SLICE_BYTES)]
+    return pa.concat_arrays(made) if made else pa.array([], pa.string())
 
 
 def fingerprint(text: str | Column = "text") -> Column:
     """The fingerprint of a text. A null text is an empty one; equal texts have equal fingerprints."""
-    return F.arrow_udf(T.by_slices(fingerprints), "string")(text)
+    return F.arrow_udf(fingerprints, "string")(text)
 
 
 def _symbols(signatures: list[str], fill: int) -> tuple[np.ndarray, np.ndarray]:
