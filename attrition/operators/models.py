@@ -22,7 +22,7 @@ Estimators:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -213,21 +213,22 @@ def fit_forest(
 
 def fit_booster(
     train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str = preset.LABEL,
-    settings: dict | str = "default", seed: int = preset.SEED, sample_weight: str | None = None,
+    settings: dict | str = "default", seed: int = preset.SEED,
+    more_rows: Callable[[Preprocess], DataFrame] | None = None,
 ) -> Fitted:
     """Boosted trees; the positive class carries ``positive_weight`` (default: negatives/positives).
 
-    ``sample_weight`` names an extra per-row weight column (synthetic rows, for example)
-    that multiplies the class weight.
+    ``more_rows`` gives further encoded training rows (synthetic ones, for example) for
+    the fitted preprocessing.
     """
     s = BOOSTER_PRESETS[settings] if isinstance(settings, str) else settings
     pp = fit_preprocess(train, numeric, categorical, scale=False)
     neg, pos = label_counts(train, label)
     pw = s.get("positive_weight") or neg / pos
     w = F.when(F.col(label) == 1, F.lit(float(pw))).otherwise(F.lit(1.0))
-    if sample_weight:
-        w = w * F.col(sample_weight)
     frame = training_frame(train, pp, w, label)
+    if more_rows:
+        frame = frame.unionByName(more_rows(pp))
     colsample = float(s.get("colsample", 1.0))
     gbt = GBTClassifier(
         featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, maxIter=int(s["rounds"]), maxDepth=int(s["depth"]),

@@ -13,14 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition import preset
+from attrition.operators import boosting as BO
 from attrition.operators import features as FE
 from attrition.operators import metrics as M
 from attrition.operators import models as MD
+from attrition.operators import oversampling as OS
+from attrition.operators.neighbours import nearest_outside_fold
 from attrition.operators import sampling as SP
 from attrition.operators import scoring as S
 from attrition.plans.customers import accepted_customers, split_customers
@@ -59,6 +64,39 @@ def _held_out(df: DataFrame) -> DataFrame:
     return df.filter(F.col("split").isin("val", "test"))
 
 
+def churner_neighbours(spark: SparkSession, data_dir: str, k: int = OS.NEIGHBOURS) -> DataFrame:
+    """Each training churner's nearest fellow churners, once for every fold left out.
+
+    Folds and labels are those of the stored scores; distances come from the cleaned
+    customers' unscaled features, two for each level that differs.
+    """
+    folds = tables.read_table(spark, data_dir, "scored_customers").where("split = 'train' and y_true = 1 and fold is not null")
+    churners = FE.engineer(accepted_customers(spark, data_dir)).join(folds.select(ID, "fold"), ID)
+    near = nearest_outside_fold(churners, k, ID, "fold", *OS.feature_distance_columns())
+    return near.withColumnRenamed("neighbour", "neighbourID")
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic churners that balance the classes of every set of training folds.
+
+    One row per held-out fold and synthetic churner: the two churners it lies between,
+    how far along (``step``), and its encoded features by name. Levels and imputation
+    values are fitted without the held-out fold.
+    """
+    rows = prepared(spark, data_dir).filter(F.col("split") == "train")
+    pairs = cut_lineage(OS.draw_pairs(rows))
+
+    def one(f: int) -> DataFrame:
+        train = rows.filter(F.col("fold") != f)
+        pp = MD.fit_preprocess(train, *FEATURE_SETS["all"], scale=False)
+        names = F.array(*[F.lit(term) for term, _, _ in pp.terms()])
+        made = OS.synthetic_rows(pairs.where(F.col("held_out_fold") == f), train, pp)
+        return made.select(*pairs.columns, F.map_from_arrays(names, "encoded").alias("features"))
+
+    parts = _in_parallel(one, list(range(preset.FOLDS)))
+    return reduce(DataFrame.unionByName, parts).withColumnRenamed("neighbour", "neighbourID")
+
+
 def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-skill scores of val and test customers: the training churn rate."""
     rows = prepared(spark, data_dir)
@@ -91,11 +129,14 @@ def boosted_model(spark: SparkSession, data_dir: str, settings: str | dict = "de
 
 
 def fold_scores(
-    rows: DataFrame, kind: str, features: str | tuple = "champion", folds: Sequence[int] = range(preset.FOLDS), **kw
+    rows: DataFrame, kind: str, features: str | tuple = "champion", folds: Sequence[int] = range(preset.FOLDS),
+    oversample: bool = False, **kw,
 ) -> DataFrame:
     """One out-of-fold score per row of ``rows`` (which carry ``fold``): for each
     fold, preprocessing and model are fitted on the other folds only. ``features``
-    names a feature set or gives (numeric, categorical) lists."""
+    names a feature set or gives (numeric, categorical) lists. With ``oversample``,
+    synthetic churners balance the training folds of a booster. ``kind`` is one of
+    :func:`models.fit_model`, or "trees" for the boosted trees that one task fits."""
     numeric, categorical = FEATURE_SETS[features] if isinstance(features, str) else features
     if kind == "baseline":
         # A no-skill score carries no fitted signal: one training rate for every row,
@@ -104,9 +145,18 @@ def fold_scores(
         return const.score(rows.filter(F.col("fold").isin(list(folds))).withColumn("label", F.col(LABEL).cast("int")),
                            [ID, "fold", "label"]).select(ID, "fold", "label", "score")
 
+    pairs = cut_lineage(OS.draw_pairs(rows)) if oversample else None
+
     def one(f: int) -> DataFrame:
         train = rows.filter(F.col("fold") != f)
-        fitted = MD.fit_model(kind, train, numeric, categorical, **kw)
+        more = {"more_rows": lambda pp: OS.training_rows(
+            OS.synthetic_rows(pairs.where(F.col("held_out_fold") == f), train, pp)
+        )} if oversample else {}
+        if kind == "trees":
+            settings = kw.get("settings", "default")
+            fitted = BO.fit_booster(train, numeric, categorical, MD.BOOSTER_PRESETS[settings] if isinstance(settings, str) else settings)
+        else:
+            fitted = MD.fit_model(kind, train, numeric, categorical, **more, **kw)
         held = rows.filter(F.col("fold") == f).withColumn("label", F.col(LABEL).cast("int"))
         return fitted.score(held, [ID, "fold", "label"]).select(ID, "fold", "label", "score")
 
@@ -178,6 +228,9 @@ VARIANTS = {
     "logistic_engineered": ("logistic", "all", {}),
     "forest": ("forest", "all", {}),
     "booster": ("booster", "all", {"settings": "default"}),
+    "booster_smote": (
+        "booster", "all", {"settings": MD.BOOSTER_PRESETS["default"] | {"positive_weight": 1.0}, "oversample": True}
+    ),
 }
 
 
@@ -197,6 +250,66 @@ def fold_metrics(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return spread.join(pooled, list(by)) if by else spread.crossJoin(pooled)
 
 
+TRIALS = 60
+
+
+def draw_settings(trials: int = TRIALS, seed: int = preset.SEED) -> list[dict]:
+    """Booster settings of each trial: even draws from fixed ranges, the rate on a log scale."""
+
+    def draw(trial: int) -> dict:
+        rng = np.random.default_rng([seed, trial])
+        return {
+            "rounds": int(25 * rng.integers(4, 21)), "depth": int(rng.integers(3, 9)),
+            "rate": float(np.exp(rng.uniform(np.log(0.01), np.log(0.15)))), "min_rows": int(rng.integers(15, 81)),
+            "subsample": float(rng.uniform(0.6, 1.0)), "colsample": float(rng.uniform(0.6, 1.0)),
+            "positive_weight": float(rng.uniform(1.5, 3.2)),
+        }
+
+    return [draw(t) for t in range(trials)]
+
+
+def tune_booster(
+    spark: SparkSession, data_dir: str, trials: int = TRIALS, seed: int = preset.SEED, out_dir: str | None = None
+) -> DataFrame:
+    """Search booster settings for the highest mean average precision over the held-out train folds.
+
+    Every trial and fold is a task of its own over a shared sample of at most
+    ``boosting.FIT_ROWS`` customers. Writes the best settings as a report.
+    """
+    rows = prepared(spark, data_dir).filter(F.col("split") == "train")
+    settings = draw_settings(trials, seed)
+    sample = BO.draw_sample(rows, *FEATURE_SETS["all"], seed=seed)
+    fits = [(fold, s) for s in settings for fold in range(preset.FOLDS)]
+    scores = cut_lineage(BO.held_out_scores(rows, sample, fits).withColumn("trial", F.floor(F.col("fit") / preset.FOLDS).cast("int")))
+    per_fold = M.ranking_only(M.score_table(scores, ["trial", "fold"], value=None), ["trial", "fold"])
+    found = per_fold.groupBy("trial").agg(F.avg("average_precision").alias("mean_ap"))
+    drawn = spark.createDataFrame(
+        [(t, *s.values()) for t, s in enumerate(settings)],
+        "trial int, rounds int, depth int, learning_rate double, min_rows_per_leaf int, row_sampling double, "
+        "column_sampling double, positive_weight double",
+    )
+    # One row per trial.
+    table = cut_lineage(drawn.join(found, "trial", "left"))
+    best = table.orderBy(F.desc_nulls_last("mean_ap"), "trial").limit(1)
+    write_report(best, f"{output_dir(table, out_dir, 'tune_booster')}/best_settings")
+    return table.join(F.broadcast(best.select("trial", F.lit(True).alias("best"))), "trial", "left").fillna(False, ["best"])
+
+
+def tree_contributions(spark: SparkSession, data_dir: str, settings: str | dict = "default") -> DataFrame:
+    """What each feature adds to every customer's churn log odds in a booster fitted on train customers.
+
+    One row per customer and feature. A customer's contributions and ``base_value``, the
+    mean over training rows, add up to the model's log odds.
+    """
+    rows = prepared(spark, data_dir)
+    chosen = MD.BOOSTER_PRESETS[settings] if isinstance(settings, str) else settings
+    model = BO.fit_booster(rows.filter(F.col("split") == "train"), *FEATURE_SETS["all"], chosen)
+    names = F.array(*[F.lit(f) for f in model.features])
+    return model.explain(rows).select(
+        ID, "base_value", F.explode(F.arrays_zip(names.alias("feature"), F.col("contributions").alias("contribution"))).alias("part")
+    ).select(ID, "part.feature", "part.contribution", "base_value")
+
+
 def feature_ablation(spark: SparkSession, data_dir: str, settings: str | dict = "tuned") -> DataFrame:
     """Cross-validate the booster on train folds with all features and without the
     protected columns (gender, senior status), and report each set's ranking
@@ -205,7 +318,7 @@ def feature_ablation(spark: SparkSession, data_dir: str, settings: str | dict =
     sets = {"all": FEATURE_SETS["all"], "without_protected": FEATURE_SETS["champion"]}
     scores = None
     for name, feats in sets.items():
-        part = fold_scores(rows, "booster", feats, settings=settings).withColumn("feature_set", F.lit(name))
+        part = fold_scores(rows, "trees", feats, settings=settings).withColumn("feature_set", F.lit(name))
         scores = part if scores is None else scores.unionByName(part)
     # Materialised once so both sides of the comparison read the same numbers.
     table = cut_lineage(fold_metrics(cut_lineage(scores), ["feature_set"]))
@@ -270,7 +383,7 @@ def champion_decision(
     """
     rows = prepared(spark, data_dir).filter(F.col("split").isin("train", "val"))
     champ = fold_scores(rows, "logistic", "all").withColumn("side", F.lit("champion"))
-    chall = fold_scores(rows, "booster", "all", settings=challenger_settings).withColumn("side", F.lit("challenger"))
+    chall = fold_scores(rows, "trees", "all", settings=challenger_settings).withColumn("side", F.lit("challenger"))
     scores = cut_lineage(champ.unionByName(chall))
     ap = M.ranking_only(M.score_table(scores, ["side", "fold"], value=None), ["side", "fold"])
     wide = ap.groupBy("fold").pivot("side", ["champion", "challenger"]).agg(F.first("average_precision"))
