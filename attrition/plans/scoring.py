@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition import preset
@@ -16,6 +16,7 @@ from attrition.operators import explain as EX
 from attrition.operators import quality as Q
 from attrition.operators import scoring as S
 from attrition.plans.customers import _CLEAN_SQL, accepted_customers
+from attrition.session import cut_lineage
 from attrition.sources import tables
 from attrition.sources.sinks import flatten_array, output_dir, write_csv, write_table
 
@@ -180,6 +181,50 @@ def campaign_projection(
     )
 
 
+def campaign_targets(
+    spark: SparkSession, data_dir: str, budget: float | None = None, out_dir: str | None = None,
+    offer_cost: float = preset.OFFER_COST, acceptance: float = preset.SUCCESS_RATE,
+) -> DataFrame:
+    """Whom to contact from the latest extract so that ``budget`` earns the highest expected profit.
+
+    By default the budget pays for a fifth of the scored customers. Only contacts with an
+    expected profit are made, best first; ties go to the smaller id. Written as CSV.
+    """
+    accepted, _, model = _scored_latest(spark, data_dir)
+    scored = cut_lineage(S.score(accepted, model, keep=["MonthlyCharges"]))
+    contacts = scored.count() // 5 if budget is None else int(budget // offer_cost)
+    risked = F.col("churn_probability") * F.col("MonthlyCharges")
+    net = F.lit(acceptance * model.value_months) * risked - F.lit(offer_cost)
+    worth = scored.withColumn("expected_net", net).where("expected_net > 0").withColumn("risked", F.round(risked, 6))
+    chosen = S.rank_by_risk(worth, score_col="risked").where(F.col("rank") <= contacts).select(
+        F.col("rank").cast("long"), ID, "churn_probability", "MonthlyCharges", "expected_net"
+    )
+    write_csv(chosen, output_dir(chosen, out_dir, "campaign_targets"))
+    return chosen
+
+
+#: What may change between two extracts of a customer; tenure and its charges always do.
+COMPARED = [c for c in preset.FEATURE_FIELDS if c not in ("tenure", "TotalCharges")]
+
+
+def risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored customer's risk beside that of the latest earlier extract that held them.
+
+    ``changed_fields`` names the attributes that differ between both rows.
+    """
+    accepted, _ = checked_extract(tables.read_table(spark, data_dir, "customer_extracts"))
+    scored = S.score(accepted, S.load_model(spark, data_dir), keep=["extract_month", *COMPARED])
+    # A customer has one row a month at most.
+    row = F.struct("extract_month", "churn_probability", "risk_tier", *COMPARED)
+    before = scored.withColumn("before", F.lag(row).over(Window.partitionBy(ID).orderBy("extract_month"))).where("before is not null")
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in COMPARED])
+    return before.select(
+        "extract_month", ID, F.col("before.extract_month").alias("previous_month"),
+        F.col("before.churn_probability").alias("previous_probability"), "churn_probability",
+        F.col("before.risk_tier").alias("previous_tier"), "risk_tier", F.array_sort(F.array_compact(changed)).alias("changed_fields"),
+    )
+
+
 def tier_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-tier counts, shares and mean risk for every monthly extract."""
     model = S.load_model(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -67,10 +68,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_by_suffix(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet when the path ends in ``.parquet``, otherwise a header CSV, both with ``schema``."""
+    """Parquet when the path ends in ``.parquet``, otherwise a header CSV, both with ``schema``.
+
+    CSV columns are found by their names in the header, in any order.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    names = spark.read.option("header", True).csv(path).columns
+    typed = StructType([schema[n] if n in schema.names else StructField(n, StringType()) for n in names])
+    found = spark.read.schema(typed).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return found.select([F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:

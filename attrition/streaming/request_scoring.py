@@ -4,22 +4,24 @@ The log is read with an explicit schema. Replayed deliveries repeat the whole ro
 received time included. By default replays are dropped exactly: the state keeps
 every request_id seen (in the RocksDB state store, so it lives on executor disk
 rather than the JVM heap), and a request that arrives long after newer ones is
-still scored once. Passing ``late`` bounds the state instead with a watermark on
-received_at, deduplicating on (request_id, received_at); first deliveries older
-than the watermark are then dropped, so use it only where the log is known to be
-near arrival order. Each output is a file sink with its own checkpoint, which
+still scored once. Each output is a file sink with its own checkpoint, which
 gives exactly-once output across restarts: a rerun on the same folders resumes
 where the last one stopped.
+
+:func:`run_current_risk` keeps only each customer's newest score and needs no state store.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition.operators import requests as RQ
 from attrition.operators import scoring as S
+from attrition.sources.records import UNKNOWN_ID
 from attrition.sources.tables import SCHEMAS, table_path
 
 KEEP = ("received_at",)
@@ -76,3 +78,43 @@ def run_request_scoring(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     for q in running:
         q.awaitTermination()
     return paths
+
+
+#: A customer's scores in order of age: the greatest is the newest.
+SCORES = (
+    "received_at timestamp, request_id long, record_index int, churn_probability double, risk_tier string, model_version string"
+)
+SCORE_FIELDS = [field.split()[0] for field in SCORES.split(", ")]
+
+
+def newest_scores(scored: DataFrame) -> DataFrame:
+    """One row per customerID, from its latest request; replays and older requests change nothing."""
+    newest = F.max(F.struct(*SCORE_FIELDS)).alias("newest")
+    return scored.groupBy("customerID").agg(newest).select("customerID", "newest.*")
+
+
+def run_current_risk(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None) -> str:
+    """Bring each known customer's current score up to date with the request log.
+
+    Every micro-batch appends the newest score of each customer in it to ``out_dir``/changes.
+    The newest of those counts when reading, so neither the order of requests nor a batch
+    that is written twice after a crash matters, and no request ids are kept. At the end the
+    table with one row per customer is written to a new folder below ``out_dir``/current,
+    whose path is returned.
+    """
+    model, changes = S.load_model(spark, data_dir), os.path.join(out_dir, "changes")
+
+    def append(batch: DataFrame, _: int) -> None:
+        scored = RQ.score_checked(RQ.checked_requests(batch.dropDuplicates(["request_id"]), KEEP), model, KEEP)
+        newest_scores(scored.where(F.col("customerID") != UNKNOWN_ID)).write.mode("append").parquet(changes)
+
+    # An empty log leaves an empty table.
+    spark.createDataFrame([], f"customerID string, {SCORES}").write.mode("append").parquet(changes)
+    (
+        request_stream(spark, table_path(data_dir, "scoring_requests"), max_files).writeStream.foreachBatch(append)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "current"))
+        .trigger(availableNow=True).start().awaitTermination()
+    )
+    current = os.path.join(out_dir, "current", uuid.uuid4().hex[:12])
+    newest_scores(spark.read.parquet(changes)).write.parquet(current)
+    return current

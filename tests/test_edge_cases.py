@@ -7,13 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from attrition.functions.stats import chi2_survival
-from attrition.operators import drift, explain
+from attrition.operators import drift, explain, profile
 from attrition.operators.quality import ValidationError
 from attrition.operators.scoring import rank_by_risk
 from attrition.plans import campaign, customers, evaluation, requests, scoring
-from attrition.sources.tables import SCHEMAS
+from attrition.sources.tables import SCHEMAS, read_by_suffix, read_table
 
 
 def tables_with(spark, source: str, folder: str, **changed) -> str:
@@ -104,3 +105,49 @@ def test_quarantine_summary_counts_what_validation_rejects(spark, sf0001):
     rows = requests.quarantine_summary(spark, sf0001).collect()
     assert sum(r.records for r in rows) == sum(e.n for e in errors) > 0
     assert all(r.requests <= r.records for r in rows) and all(r.requests == r.records for r in rows if r.error == "body:json")
+
+
+def test_categorical_drift_without_current_values(spark):
+    side = lambda values: spark.createDataFrame([(v, "x") for v in values], "two string, many string")
+    base = side(["a", "b"] * 3).withColumn("many", F.concat("two", F.lit("1"))).unionByName(side(["c"]))
+    for large in (1, 1000):
+        for row in drift.categorical_drift(base, base.where("false"), ["two", "many"], large=large).collect():
+            assert row.statistic is None and not row.drifted
+
+
+def test_statistics_of_a_single_row(spark):
+    rows = spark.createDataFrame([(1, 4.0), (0, 1.0), (0, 3.0)], "label int, x double")
+    got = {r.label: (r["count"], r.mean, r.std) for r in profile.describe(rows, ["label"], ["x"]).collect()}
+    assert got[1] == (1, 4.0, None) and got[0] == (2, 2.0, pytest.approx(math.sqrt(2)))
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    path = os.path.join(scratch, "rows.csv")
+    with open(path, "w") as f:
+        f.write("b,extra,a\n2.5,x,one\n,y,two\n")
+    schema = StructType([StructField("a", StringType()), StructField("b", DoubleType()), StructField("c", StringType())])
+    assert sorted(map(tuple, read_by_suffix(spark, path, schema).collect())) == [("one", 2.5, None), ("two", None, None)]
+
+
+def test_risk_changes_and_campaign_targets_by_hand(spark, sf0001):
+    """Both jobs against plain loops over the scored extracts."""
+    accepted, _ = scoring.checked_extract(read_table(spark, sf0001, "customer_extracts"))
+    scored = scoring.S.score(accepted, scoring.S.load_model(spark, sf0001), keep=["extract_month", *scoring.COMPARED]).collect()
+    history, want = {}, {}
+    for r in sorted(scored, key=lambda r: r.extract_month):
+        if before := history.get(r.customerID):
+            changed = sorted(c for c in scoring.COMPARED if r[c] != before[c])
+            want[r.extract_month, r.customerID] = (before.extract_month, before.churn_probability, r.churn_probability, changed)
+        history[r.customerID] = r
+    got = {
+        (r.extract_month, r.customerID): (r.previous_month, r.previous_probability, r.churn_probability, r.changed_fields)
+        for r in scoring.risk_changes(spark, sf0001).collect()
+    }
+    assert want and got == want
+
+    latest = [r for r in scored if r.extract_month == max(x.extract_month for x in scored)]
+    worth = sorted((-round(r.churn_probability * r.MonthlyCharges, 6), r.customerID) for r in latest
+                   if 0.3 * 12 * r.churn_probability * r.MonthlyCharges > 50)
+    for budget, n in ((None, len(latest) // 5), (0, 0), (149, 2), (1e9, len(worth))):
+        chosen = sorted(scoring.campaign_targets(spark, sf0001, budget).collect(), key=lambda r: r["rank"])
+        assert [r.customerID for r in chosen] == [i for _, i in worth[:n]] and [r["rank"] for r in chosen] == list(range(1, len(chosen) + 1))

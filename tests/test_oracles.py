@@ -49,6 +49,7 @@ CASES = {
     "box_stats": (pr.box_stats, pr.BOX_STATS_SQL),
     "crosstab_chi2": (pr.crosstab_chi2, pr.CROSSTAB_CHI2_SQL),
     "rate_pivot": (pr.rate_pivot, pr.RATE_PIVOT_SQL),
+    "retention_curve": (pr.retention_curve, pr.RETENTION_CURVE_SQL),
     "scan_market": (pr.scan_market, pr.SCAN_MARKET_SQL),
     "yearly_trend": (pr.yearly_trend, pr.YEARLY_TREND_SQL),
     "score_batch": (sc.score_batch, sc.SCORE_BATCH_SQL),
