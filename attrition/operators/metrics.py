@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition import preset
-from attrition.functions.numeric import safe_div
+from attrition.functions.keyed import fast_uniform, poisson_from_uniform
+from attrition.functions.numeric import round_half_even, safe_div
 from attrition.functions.ordered import running_sums
+from attrition.session import cut_lineage
 
 EPS = 2.0**-52
 
@@ -342,50 +344,83 @@ def with_profit(st: DataFrame, by: Sequence[str], metrics: DataFrame, threshold:
     return metrics.join(prof, list(by)) if by else metrics.crossJoin(prof)
 
 
-def bootstrap_intervals(
-    rows: DataFrame,
-    replicates: int = 1000,
-    seed: int = preset.SEED,
-    threshold: float = preset.CHAMPION_THRESHOLD,
-    offer_cost: float = preset.OFFER_COST,
-    success_rate: float = preset.SUCCESS_RATE,
-    id_col: str = preset.ID,
-    alpha: float = 0.05,
+def _metrics_long(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(by..., metric, v): the bootstrap metrics of each group as rows."""
+    return table.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in BOOTSTRAP_METRICS
+    ])))
+
+
+def replicate_metrics(
+    rows: DataFrame, by: Sequence[str], replicates: int, seed: int, threshold: float, offer_cost: float, success_rate: float, id_col: str
 ) -> DataFrame:
-    """Point estimates and percentile intervals of the test metrics.
+    """(by..., replicate, metric, v): the metrics of every resample with both classes.
 
     Each replicate weights every row by a Poisson(1) count drawn from a hash of
     (seed, replicate, id), the distributed form of resampling with replacement
-    (equal size in expectation). Weighted rows are collapsed to a score table per
+    (equal size in expectation). A customer has the same weight in every group, so groups
+    can be compared replicate by replicate. Weighted rows are collapsed to a score table per
     replicate with map-side partial aggregation, so the shuffle carries at most
-    replicates x distinct scores rows. Replicates with one class are skipped.
+    replicates x distinct scores rows.
     """
-    from attrition.functions.keyed import fast_uniform, poisson_from_uniform
-    from attrition.session import cut_lineage
-
-    spark = rows.sparkSession
-    point_st = score_table(rows, [])
-    point = with_profit(point_st, [], metric_summary(point_st, [], threshold=threshold), threshold, offer_cost, success_rate)
-    reps = spark.range(replicates).select(F.col("id").cast("int").alias("replicate"))
+    reps = rows.sparkSession.range(replicates).select(F.col("id").cast("int").alias("replicate"))
     weighted = (
         rows.crossJoin(F.broadcast(reps))
         .withColumn("_u", fast_uniform(seed, "bootstrap", F.col("replicate"), F.col(id_col)))
         .withColumn("_w", poisson_from_uniform(F.col("_u")))
         .filter(F.col("_w") > 0)
     )
-    st = cut_lineage(score_table(weighted, ["replicate"], weight="_w"))
-    per = with_profit(st, ["replicate"], metric_summary(st, ["replicate"], threshold=threshold), threshold, offer_cost, success_rate)
-    per = per.filter((F.col("positives") > 0) & (F.col("positives") < F.col("rows")))
-    long = per.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in BOOTSTRAP_METRICS])))
-    ci = long.groupBy("metric").agg(
-        F.percentile("v", [alpha / 2, 1 - alpha / 2]).alias("_p"), F.count("*").cast("int").alias("replicates")
-    )
-    pl = point.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("point")) for m in BOOTSTRAP_METRICS])))
-    from attrition.functions.numeric import round_half_even
-
-    return pl.join(ci, "metric", "left").select(
-        "metric", "point",
-        round_half_even(F.col("_p")[0], 4).alias("lower"),
-        round_half_even(F.col("_p")[1], 4).alias("upper"),
-        F.coalesce("replicates", F.lit(0)).alias("replicates"),
+    keys = [*by, "replicate"]
+    st = cut_lineage(score_table(weighted, keys, weight="_w"))
+    per = with_profit(st, keys, metric_summary(st, keys, threshold=threshold), threshold, offer_cost, success_rate)
+    return _metrics_long(per.filter((F.col("positives") > 0) & (F.col("positives") < F.col("rows"))), keys)
+
+
+def _with_intervals(point: DataFrame, drawn: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
+    """(by..., metric, point, lower, upper, replicates)."""
+    keys = [*by, "metric"]
+    ci = drawn.groupBy(*keys).agg(F.percentile("v", [alpha / 2, 1 - alpha / 2]).alias("_p"), F.count("*").cast("int").alias("replicates"))
+    return point.join(ci, keys, "left").select(
+        *keys, F.col("v").alias("point"), round_half_even(F.col("_p")[0], 4).alias("lower"),
+        round_half_even(F.col("_p")[1], 4).alias("upper"), F.coalesce("replicates", F.lit(0)).alias("replicates"),
     )
+
+
+def bootstrap_intervals(
+    rows: DataFrame,
+    replicates: int = 1000,
+    seed: int = preset.SEED,
+    threshold: float = preset.CHAMPION_THRESHOLD,
+    offer_cost: float = preset.OFFER_COST,
+    success_rate: float = preset.SUCCESS_RATE,
+    id_col: str = preset.ID,
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Point estimates and percentile intervals of the test metrics; see :func:`replicate_metrics`."""
+    st = score_table(rows, [])
+    point = with_profit(st, [], metric_summary(st, [], threshold=threshold), threshold, offer_cost, success_rate)
+    drawn = replicate_metrics(rows, [], replicates, seed, threshold, offer_cost, success_rate, id_col)
+    return _with_intervals(_metrics_long(point, []), drawn, [], alpha)
+
+
+def paired_intervals(
+    rows: DataFrame, model: str, first: str, second: str, replicates: int = 1000, seed: int = preset.SEED,
+    threshold: float = preset.CHAMPION_THRESHOLD, offer_cost: float = preset.OFFER_COST, success_rate: float = preset.SUCCESS_RATE,
+    id_col: str = preset.ID, alpha: float = 0.05,
+) -> DataFrame:
+    """Intervals of two models' metrics and, as ``difference``, of ``first`` minus ``second``.
+
+    ``rows`` have a row per customer and model, named in column ``model``. Both models are
+    judged on the same resamples.
+    """
+    st = cut_lineage(score_table(rows, [model]))
+    point = _metrics_long(with_profit(st, [model], metric_summary(st, [model], threshold=threshold), threshold, offer_cost, success_rate), [model])
+    drawn = replicate_metrics(rows, [model], replicates, seed, threshold, offer_cost, success_rate, id_col)
+
+    def with_difference(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        table = cut_lineage(table)
+        side = lambda name: F.max(F.when(F.col(model) == name, F.col("v")))
+        gap = table.groupBy(*keys).agg((side(first) - side(second)).alias("v")).withColumn(model, F.lit("difference"))
+        return table.unionByName(gap.where("v is not null"))
+
+    return _with_intervals(with_difference(point, ["metric"]), with_difference(drawn, ["replicate", "metric"]), [model], alpha)

@@ -38,17 +38,13 @@ from attrition.operators.calibration import platt_by_fold
 MAX_LEVELS = 1000
 FEATURES, LABEL, WEIGHT, SCORE = "features", "label", "weight", "score"
 
-# Booster settings by preset name: rounds, depth, learning rate, rows per leaf,
-# row and feature sampling. "default" and "deeper" are the two plain presets; "tuned"
-# carries the tuned search winner (rounds 325, depth 7, rate 0.01267, 60 rows per leaf,
-# row sampling 0.6197, feature sampling 0.7350, positive weight 2.5198).
+# Booster settings by preset name: rounds, depth, learning rate, rows per leaf, row and
+# feature sampling. "default" and "deeper" are plain; "tuned" is the rounded result of a
+# search with ``training.tune_booster``.
 BOOSTER_PRESETS = {
     "default": {"rounds": 150, "depth": 4, "rate": 0.05, "min_rows": 1, "subsample": 1.0, "colsample": 1.0},
     "deeper": {"rounds": 150, "depth": 5, "rate": 0.05, "min_rows": 1, "subsample": 1.0, "colsample": 1.0},
-    "tuned": {
-        "rounds": 325, "depth": 7, "rate": 0.012667894437651485, "min_rows": 60,
-        "subsample": 0.6197346623882869, "colsample": 0.7350278935794232, "positive_weight": 2.519800742561714,
-    },
+    "tuned": {"rounds": 250, "depth": 5, "rate": 0.018, "min_rows": 72, "subsample": 0.62, "colsample": 0.75, "positive_weight": 1.97},
 }
 FOREST = {"trees": 200, "depth": 8, "min_rows": 10}
 

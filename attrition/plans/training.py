@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import reduce
 
 import numpy as np
@@ -25,6 +26,8 @@ from attrition.operators import features as FE
 from attrition.operators import metrics as M
 from attrition.operators import models as MD
 from attrition.operators import oversampling as OS
+from attrition.operators import profit as P
+from attrition.operators.bundles import load_boosters, save_boosters
 from attrition.operators.neighbours import nearest_outside_fold
 from attrition.operators import sampling as SP
 from attrition.operators import scoring as S
@@ -32,7 +35,7 @@ from attrition.plans.customers import accepted_customers, split_customers
 from attrition.plans.evaluation import metric_bundle
 from attrition.session import cut_lineage
 from attrition.sources import tables
-from attrition.sources.sinks import append_runs, output_dir, run_entries, write_report
+from attrition.sources.sinks import append_runs, output_dir, run_entries, run_log_path, write_report
 
 ID, LABEL = preset.ID, preset.LABEL
 
@@ -128,6 +131,14 @@ def boosted_model(spark: SparkSession, data_dir: str, settings: str | dict = "de
     return fitted.score(_held_out(rows), [ID])
 
 
+def fit(kind: str, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], **kw) -> MD.Fitted | BO.Booster:
+    """A model of any ``kind`` of :func:`models.fit_model`, or "trees": boosted trees that one task fits."""
+    if kind != "trees":
+        return MD.fit_model(kind, train, numeric, categorical, **kw)
+    settings = kw.get("settings", "default")
+    return BO.fit_booster(train, numeric, categorical, MD.BOOSTER_PRESETS[settings] if isinstance(settings, str) else settings)
+
+
 def fold_scores(
     rows: DataFrame, kind: str, features: str | tuple = "champion", folds: Sequence[int] = range(preset.FOLDS),
     oversample: bool = False, **kw,
@@ -135,8 +146,7 @@ def fold_scores(
     """One out-of-fold score per row of ``rows`` (which carry ``fold``): for each
     fold, preprocessing and model are fitted on the other folds only. ``features``
     names a feature set or gives (numeric, categorical) lists. With ``oversample``,
-    synthetic churners balance the training folds of a booster. ``kind`` is one of
-    :func:`models.fit_model`, or "trees" for the boosted trees that one task fits."""
+    synthetic churners balance the training folds of a booster."""
     numeric, categorical = FEATURE_SETS[features] if isinstance(features, str) else features
     if kind == "baseline":
         # A no-skill score carries no fitted signal: one training rate for every row,
@@ -152,11 +162,7 @@ def fold_scores(
         more = {"more_rows": lambda pp: OS.training_rows(
             OS.synthetic_rows(pairs.where(F.col("held_out_fold") == f), train, pp)
         )} if oversample else {}
-        if kind == "trees":
-            settings = kw.get("settings", "default")
-            fitted = BO.fit_booster(train, numeric, categorical, MD.BOOSTER_PRESETS[settings] if isinstance(settings, str) else settings)
-        else:
-            fitted = MD.fit_model(kind, train, numeric, categorical, **more, **kw)
+        fitted = fit(kind, train, numeric, categorical, **more, **kw)
         held = rows.filter(F.col("fold") == f).withColumn("label", F.col(LABEL).cast("int"))
         return fitted.score(held, [ID, "fold", "label"]).select(ID, "fold", "label", "score")
 
@@ -182,7 +188,7 @@ def ensemble_members(
         rows = SP.stratified_folds(rows.drop("fold"), LABEL, k, seed)
 
     def one(i: int):
-        fitted = MD.fit_model(kind, rows.filter(F.col("fold") != i), numeric, categorical, **kw)
+        fitted = fit(kind, rows.filter(F.col("fold") != i), numeric, categorical, **kw)
         held = rows.filter(F.col("fold") == i).withColumn("label", F.col(LABEL).cast("double"))
         cal = MD.fit_calibrator(fitted.calibration_input(held, [ID, "label"]), calibration)
         return fitted, cal
@@ -354,7 +360,7 @@ def model_comparison(
         "rank", F.row_number().over(_rank_window()).cast("int")
     ).select("variant", "mean_ap", "std_ap", "mean_roc_auc", "std_roc_auc", "pooled_ap", "pooled_roc_auc", "rank")
     ranked = cut_lineage(ranked)
-    log = output_dir(ranked, run_log, "run_log")
+    log = run_log_path(spark, run_log)
     append_runs(run_entries(
         ranked, "model_comparison", "variant",
         ["mean_ap", "std_ap", "mean_roc_auc", "std_roc_auc", "pooled_ap", "pooled_roc_auc", "rank"],
@@ -407,7 +413,7 @@ def champion_decision(
         ["mean_ap", "std_ap", "mean_roc_auc", "std_roc_auc", "pooled_ap", "pooled_roc_auc"],
         params={"min_gain": min_gain, "challenger": str(challenger_settings)},
         artifacts={"report": f"{out}/report"},
-    ), f"{out}/run_log")
+    ), run_log_path(spark))
     return decided.orderBy("fold")
 
 
@@ -418,7 +424,7 @@ def run_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> D
     The dataset run records accepted customers and their churn rate; each evaluation
     run records the standard metric bundle at the champion threshold.
     """
-    log = output_dir(spark.range(0), log_dir, "run_log")
+    log = run_log_path(spark, log_dir)
     data = accepted_customers(spark, data_dir).agg(
         F.count("*").cast("double").alias("customers"), F.avg(F.col(LABEL).cast("double")).alias("churn_rate")
     ).withColumn("run", F.lit("dataset"))
@@ -457,83 +463,93 @@ def member_terms(version: str, members: list[tuple[MD.Fitted, MD.Calibrator]]) -
     return rows
 
 
+def own_threshold(members: list[tuple], rows: DataFrame) -> float:
+    """The grid cut-off with the highest campaign profit on each member's held-out fold."""
+    held = []
+    for i, (model, calibrator) in enumerate(members):
+        fold = rows.filter(F.col("fold") == i).select(
+            "*", F.col(LABEL).cast("int").alias("label"), (F.lit(float(preset.VALUE_MONTHS)) * F.col("MonthlyCharges")).alias("value")
+        )
+        held.append(calibrator.apply(model.calibration_input(fold, ["label", "value"])).select("label", "value", "score"))
+    points = P.grid()
+    table = cut_lineage(M.score_table(reduce(DataFrame.unionByName, held), []))
+    curve = P.with_grid_index(P.with_economics(P.profit_table(table, [], points), preset.OFFER_COST, preset.SUCCESS_RATE), points)
+    return float(P.best_grid_point(curve, []).first()["threshold"])
+
+
+def _version_table(
+    spark: SparkSession, version: str, role: str, threshold: float, calibration: str, numeric: list[str], categorical: list[str]
+) -> DataFrame:
+    row = (version, role, datetime.now(timezone.utc), threshold, threshold / 2.0, calibration, preset.FOLDS, numeric, categorical,
+           preset.OFFER_COST, preset.SUCCESS_RATE, preset.VALUE_MONTHS)
+    return spark.createDataFrame([row], tables.SCHEMAS["model_versions"])
+
+
+def save_champion(spark: SparkSession, members: list[tuple], version: str, threshold: float, out: str) -> None:
+    """Write a logistic ensemble as the ``model_terms`` and ``model_versions`` tables that scoring jobs load."""
+    terms = spark.createDataFrame(member_terms(version, members), tables.SCHEMAS["model_terms"])
+    terms.write.parquet(tables.table_path(out, "model_terms"))
+    versions = _version_table(spark, version, "champion", threshold, "sigmoid", *FEATURE_SETS["champion"])
+    versions.write.parquet(tables.table_path(out, "model_versions"))
+
+
+def _fit_and_save(spark: SparkSession, rows: DataFrame, out: str, version: str, runner_up_settings: str | dict) -> tuple[dict, DataFrame]:
+    """Fit champion and runner-up on ``rows``, write both below ``out``; returns their members by version, and the version table."""
+    fitted = {
+        version: ensemble_members(rows, "logistic", "champion", "sigmoid", preset.FOLDS),
+        f"{version}-runner-up": ensemble_members(rows, "trees", "all", "isotonic", preset.FOLDS, settings=runner_up_settings),
+    }
+    save_boosters(spark, fitted[f"{version}-runner-up"], f"{out}/runner_up")
+    save_champion(spark, fitted[version], version, own_threshold(fitted[version], rows), out)
+    runner_up = f"{version}-runner-up"
+    described = (runner_up, "runner_up", own_threshold(fitted[runner_up], rows), "isotonic", *FEATURE_SETS["all"])
+    _version_table(spark, *described).write.mode("append").parquet(tables.table_path(out, "model_versions"))
+    return fitted, spark.read.parquet(tables.table_path(out, "model_versions"))
+
+
 def fit_final_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    version: str = "2.0.0",
-    threshold: float = preset.CHAMPION_THRESHOLD,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = "2.0.0",
     runner_up_settings: str | dict = "tuned",
 ) -> DataFrame:
     """Fit the deployable models on train and val customers and write them.
 
     Champion: five sigmoid-calibrated balanced logistic members without the protected
-    columns, written as ``model_terms`` and ``model_versions`` tables that the
-    scoring jobs load. Runner-up: five isotonic-calibrated boosters on all features,
-    written with MLlib's model writer, one folder per member and calibrator. Returns
-    the version table (champion and runner-up rows) with each model's path.
+    columns, written as ``model_terms`` and ``model_versions`` tables that the scoring jobs
+    load. Runner-up: five isotonic-calibrated boosters on all features, written as a bundle
+    that :func:`bundles.load_boosters` loads. Each gets the cut-off that earns most on its
+    own held-out scores. Returns the version table with each model's path.
     """
     rows = prepared(spark, data_dir).filter(F.col("split").isin("train", "val"))
     out = output_dir(rows, out_dir, "final_model")
-    champion = ensemble_members(rows, "logistic", "champion", "sigmoid", preset.FOLDS)
-    terms = spark.createDataFrame(member_terms(version, champion), tables.SCHEMAS["model_terms"])
-    terms.write.parquet(tables.table_path(out, "model_terms"))
-    runner = ensemble_members(rows, "booster", "all", "isotonic", preset.FOLDS, settings=runner_up_settings)
-    runner_dir = f"{out}/runner_up"
-    for i, (fitted, cal) in enumerate(runner):
-        fitted.model.write().save(f"{runner_dir}/member_{i}/model")
-        cal.isotonic.write().save(f"{runner_dir}/member_{i}/calibrator")
-    numeric, categorical = FEATURE_SETS["champion"]
-    all_numeric, all_categorical = FEATURE_SETS["all"]
-    versions = spark.createDataFrame([
-        (version, "champion", threshold, threshold / 2.0, "sigmoid", preset.FOLDS, numeric, categorical),
-        (f"{version}-runner-up", "runner_up", threshold, threshold / 2.0, "isotonic", preset.FOLDS,
-         all_numeric, all_categorical),
-    ], "model_version string, role string, threshold double, medium_threshold double, calibration string, "
-       "members int, numeric_features array<string>, categorical_features array<string>")
-    versions = versions.select(
-        "model_version", "role", F.current_timestamp().alias("created_at"), "threshold", "medium_threshold",
-        "calibration", "members", "numeric_features", "categorical_features",
-        F.lit(preset.OFFER_COST).alias("offer_cost"), F.lit(preset.SUCCESS_RATE).alias("success_rate"),
-        F.lit(preset.VALUE_MONTHS).alias("value_months"),
-    )
-    versions.write.parquet(tables.table_path(out, "model_versions"))
-    paths = spark.createDataFrame(
-        [(version, tables.table_path(out, "model_terms")), (f"{version}-runner-up", runner_dir)],
-        "model_version string, path string",
-    )
-    return spark.read.parquet(tables.table_path(out, "model_versions")).join(paths, "model_version")
-
-
-def model_bundle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save every stored model version as a bundle (terms and version metadata),
-    reload it, and check that the reloaded models score accepted customers exactly
-    as the stored ones: one row per version with rows scored and the largest
-    probability difference."""
-    out = output_dir(spark.range(0), out_dir, "model_bundle")
-    for name in ("model_terms", "model_versions"):
-        tables.read_table(spark, data_dir, name).write.parquet(tables.table_path(out, name))
-    customers = cut_lineage(accepted_customers(spark, data_dir))
-    # The version table holds one metadata row per fitted model.
-    versions = {r["model_version"]: r["role"] for r in tables.read_table(spark, data_dir, "model_versions")
-                .select("model_version", "role").collect()}
-    results = []
-    for v in sorted(versions):
-        saved = S.load_model(spark, data_dir, v)
-        loaded = S.load_model(spark, out, v)
-        a = S.score(customers, saved, rounded=False).select(ID, F.col("churn_probability").alias("p_saved"))
-        b = S.score(customers, loaded, rounded=False).select(ID, F.col("churn_probability").alias("p_loaded"))
-        cmp = a.join(b, ID, "full").agg(
-            F.count("*").alias("rows"),
-            F.max(F.abs(F.col("p_saved") - F.col("p_loaded"))).alias("max_abs_diff"),
-            F.sum((F.col("p_saved").isNull() != F.col("p_loaded").isNull()).cast("int")).alias("unmatched"),
-        )
-        results.append(cmp.select(
-            F.lit(v).alias("model_version"), F.lit(versions[v]).alias("role"),
-            "rows", "max_abs_diff",
-            ((F.coalesce(F.col("max_abs_diff"), F.lit(0.0)) == 0.0) & (F.col("unmatched") == 0)).alias("reproduced"),
+    _, versions = _fit_and_save(spark, rows, out, version, runner_up_settings)
+    path = F.when(F.col("role") == "champion", F.lit(tables.table_path(out, "model_terms"))).otherwise(F.lit(f"{out}/runner_up"))
+    return versions.withColumn("path", path)
+
+
+def model_bundle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = "2.0.0", runner_up_settings: str | dict = "default"
+) -> DataFrame:
+    """Fit champion and runner-up, save them, load them again, and score all customers with both copies.
+
+    One row per model: rows scored, the largest difference of a probability, and whether
+    the loaded model reproduces the fitted one.
+    """
+    customers = prepared(spark, data_dir)
+    rows = customers.filter(F.col("split").isin("train", "val"))
+    out = output_dir(rows, out_dir, "model_bundle")
+    fitted, versions = _fit_and_save(spark, rows, out, version, runner_up_settings)
+    compared = []
+    for r in versions.select("model_version", "role").collect():
+        name, role = r
+        if role == "champion":
+            loaded = S.score(customers, S.load_model(spark, out, name), rounded=False).select(ID, F.col("churn_probability").alias("loaded"))
+        else:
+            loaded = ensemble_scores(load_boosters(spark, f"{out}/runner_up"), customers).select(ID, F.col("score").alias("loaded"))
+        both = ensemble_scores(fitted[name], customers).join(loaded, ID, "full")
+        gap = F.max(F.abs(F.col("score") - F.col("loaded")))
+        missing = F.count_if(F.col("score").isNull() | F.col("loaded").isNull())
+        compared.append(both.agg(F.count("*").alias("rows"), gap.alias("max_abs_diff"), missing.alias("missing")).select(
+            F.lit(name).alias("model_version"), F.lit(role).alias("role"), "rows", "max_abs_diff",
+            ((F.col("missing") == 0) & (F.coalesce("max_abs_diff", F.lit(0.0)) < 1e-9)).alias("reproduced"),
         ))
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
+    return reduce(DataFrame.unionByName, compared)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.session import scratch_path
+from attrition.session import checkpoint_root, scratch_path
 
 
 def output_dir(df: DataFrame, path: str | None, name: str) -> str:
@@ -54,44 +55,40 @@ def flatten_array(df: DataFrame, col: str, prefix: str, width: int, pad: str = "
     return df.withColumns(cols).drop(col)
 
 
-RUN_LOG_COLUMNS = ["run_id", "experiment", "run_name", "logged_at", "kind", "key", "value", "number"]
+RUN_LOG_COLUMNS = ["entry_id", "run_at", "logged_at", "job", "variant", "kind", "name", "number", "text"]
+
+
+def run_log_path(spark: SparkSession, folder: str | None = None) -> str:
+    """Where runs are logged: table ``run_entries`` of ``folder``, or of one that all jobs of the cluster share."""
+    return os.path.join(folder or os.path.join(checkpoint_root(spark), "run_log"), "run_entries.parquet")
 
 
 def run_entries(
     runs: DataFrame,
-    experiment: str,
-    run_col: str,
+    job: str,
+    variant: str,
     metrics: Sequence[str],
     params: dict | None = None,
     tags: dict | None = None,
     artifacts: dict | None = None,
 ) -> DataFrame:
-    """Long run-log rows from a table with one row per run.
+    """Long run-log rows from a table with one row per compared variant.
 
-    Each row of ``runs`` becomes one run named by ``run_col``: its ``metrics``
-    columns as metric entries, plus the given parameters, tags and artifact paths
-    (the same for every run). The run id hashes experiment, name and time, so two
-    logs of the same run name stay apart.
+    Each row of ``runs`` logs its ``metrics`` columns, and the given parameters, tags and
+    artifact paths, under the name in its column ``variant``. All share the time of the run.
     """
-    params, tags, artifacts = params or {}, tags or {}, artifacts or {}
-
-    def entry(kind: str, key: str, value, number) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"), F.lit(key).alias("key"),
-            value.cast("string").alias("value"), number.cast("double").alias("number"),
-        )
-
-    items = [entry("metric", m, F.lit(None), F.col(m)) for m in metrics]
-    items += [entry("param", k, F.lit(str(v)), F.lit(v if isinstance(v, (int, float)) and not isinstance(v, bool) else None))
-              for k, v in params.items()]
-    items += [entry("tag", k, F.lit(str(v)), F.lit(None)) for k, v in tags.items()]
-    items += [entry("artifact", k, F.lit(str(v)), F.lit(None)) for k, v in artifacts.items()]
-    now = F.current_timestamp()
-    name = F.col(run_col).cast("string")
-    exploded = runs.select(name.alias("run_name"), F.inline(F.array(*items)))
-    return exploded.select(
-        F.sha2(F.concat_ws("|", F.lit(experiment), F.col("run_name"), now.cast("string")), 256).alias("run_id"),
-        F.lit(experiment).alias("experiment"), "run_name", now.alias("logged_at"), "kind", "key", "value", "number",
+
+    def entry(kind: str, name: str, number: Column, text: str | None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("name"), number.cast("double").alias("number"),
+                        F.lit(text).cast("string").alias("text"))
+
+    items = [entry("metric", m, F.col(m), None) for m in metrics]
+    for kind, values in (("param", params), ("tag", tags), ("artifact", artifacts)):
+        items += [entry(kind, k, F.lit(None), None if v is None else str(v)) for k, v in (values or {}).items()]
+    now = F.lit(datetime.now(timezone.utc))
+    return runs.select(F.col(variant).cast("string").alias("variant"), F.inline(F.array(*items))).select(
+        F.xxhash64(F.lit(job), "variant", "kind", "name", now).alias("entry_id"), now.alias("run_at"), now.alias("logged_at"),
+        F.lit(job).alias("job"), "variant", "kind", "name", "number", "text",
     )
 
 
