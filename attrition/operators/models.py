@@ -1,4 +1,4 @@
-"""Churn classifiers on Spark MLlib over one shared design matrix.
+"""Churn classifiers over one shared design matrix.
 
 The preprocessing state (medians, centres, scales, modes and training levels) is
 fitted with the distributed aggregations of ``attrition.operators.features`` and
@@ -6,16 +6,15 @@ is small by construction: one number per numeric feature and one entry per level
 of a categorical feature whose levels the cleaning step has already restricted
 to a fixed domain. ``MAX_LEVELS`` guards that bound before the state is brought
 to the driver. The design matrix is then a single projection (impute, scale,
-indicate, ``array_to_vector``) that stays inside whole-stage codegen, so scoring
-and fitting never leave the JVM.
+indicate) that stays inside whole-stage codegen.
 
 Estimators:
 
 * baseline: the training churn rate as every score, the majority class as the
   prediction;
 * logistic: balanced class weights and an unpenalised intercept, minimising
-  ``sum w * log-loss + 0.5 * |b|^2``. MLlib scales the data term by ``1 / sum w``,
-  so ``regParam = 1 / sum w`` gives the same optimum;
+  ``sum w * log-loss + 0.5 * |b|^2``. Newton steps reach the optimum in under ten
+  passes over the rows, where a gradient method needs hundreds;
 * forest: balanced random forest;
 * booster: gradient-boosted trees with the positive class up-weighted.
 """
@@ -25,8 +24,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,9 +150,26 @@ def probability(model, design: DataFrame) -> DataFrame:
     return out.withColumn(SCORE, vector_to_array(F.col("probability")).getItem(1))
 
 
+@dataclass
+class Linear:
+    """A logistic model: the intercept and a coefficient for every design column."""
+
+    intercept: float
+    coefficients: DenseVector
+
+    def margin(self, columns: Sequence[Column]) -> Column:
+        """The log odds of a row with these design ``columns``.
+
+        A sum over arrays: Catalyst takes very long to compare nested additions of many terms.
+        """
+        weights = F.array(*[F.lit(float(b)) for b in self.coefficients])
+        parts = F.zip_with(F.array(*columns), weights, lambda x, b: x * b)
+        return F.aggregate(parts, F.lit(self.intercept), lambda total, part: total + part)
+
+
 @dataclass
 class Fitted:
-    """A fitted preprocessing state with its MLlib model (or the baseline rate)."""
+    """A fitted preprocessing state with its model (or the baseline rate)."""
 
     kind: str
     pp: Preprocess
@@ -160,6 +180,8 @@ class Fitted:
     def score(self, df: DataFrame, keep: Sequence[str] = (preset.ID,)) -> DataFrame:
         if self.kind == "baseline":
             return df.select(*keep, F.lit(self.rate).alias(SCORE), F.lit(self.majority).alias("predicted"))
+        if self.kind == "logistic":
+            return df.select(*keep, (1 / (1 + F.exp(-self.model.margin(self.pp.columns())))).alias(SCORE))
         design = self.pp.design(df, keep)
         return probability(self.model, design).select(*keep, SCORE)
 
@@ -168,8 +190,7 @@ class Fitted:
         probability for models without one (trees, baseline)."""
         if self.kind != "logistic":
             return self.score(df, keep)
-        out = self.model.transform(self.pp.design(df, keep))
-        return out.select(*keep, vector_to_array(F.col("rawPrediction")).getItem(1).alias(SCORE))
+        return df.select(*keep, self.model.margin(self.pp.columns()).alias(SCORE))
 
 
 def fit_baseline(train: DataFrame, label: str = preset.LABEL) -> Fitted:
@@ -178,19 +199,59 @@ def fit_baseline(train: DataFrame, label: str = preset.LABEL) -> Fitted:
     return Fitted("baseline", Preprocess([], []), rate=pos / (neg + pos), majority=1 if pos > neg else 0)
 
 
+def _loss_and_slopes(rows: DataFrame, b: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The weighted log loss of ``rows`` (label, weight, x) at ``b`` (intercept first), its gradient and curvature.
+
+    Every task adds up its own rows; Spark adds up the tasks, entry by entry.
+    """
+    width = len(b)
+
+    def part(batches):
+        total = np.zeros(1 + width + width * width)
+        for batch in batches:
+            y, w = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+            x = np.column_stack([np.ones(len(y)), np.asarray(pc.list_flatten(batch.column(2))).reshape(len(y), width - 1)])
+            margin = x @ b
+            p = 1 / (1 + np.exp(-margin))
+            loss = (w * (np.logaddexp(0, margin) - y * margin)).sum()
+            total += np.concatenate([[loss], x.T @ (w * (p - y)), (x.T @ (x * (w * p * (1 - p))[:, None])).ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "total"])
+
+    sums = rows.mapInArrow(part, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    found = np.zeros(1 + width + width * width)
+    found[sums["place"].to_numpy()] = sums["total"].to_numpy()
+    return found[0], found[1 : 1 + width], found[1 + width :].reshape(width, width)
+
+
 def fit_logistic(
     train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str = preset.LABEL,
-    max_iter: int = 1000, tol: float = 1e-10,
+    max_iter: int = 50, tol: float = 1e-12,
 ) -> Fitted:
+    """Newton's method from zero; a step that raises the loss is halved. It ends when another
+    step would lower the loss by less than ``tol`` times the number of rows."""
     pp = fit_preprocess(train, numeric, categorical)
     neg, pos = label_counts(train, label)
-    frame = training_frame(train, pp, balanced_weight(F.col(label), neg, pos), label)
-    lr = LogisticRegression(
-        featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, family="binomial",
-        regParam=1.0 / (neg + pos), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, maxIter=max_iter, tol=tol,
+    rows = train.where(F.col(label).isNotNull()).select(
+        F.col(label).cast("double").alias(LABEL), balanced_weight(F.col(label), neg, pos).alias(WEIGHT),
+        F.array(*pp.columns()).cast("array<double>").alias("x"),
     )
-    return Fitted("logistic", pp, lr.fit(frame))
+    b = np.zeros(1 + len(pp.terms()))
+    penalty = np.append(0.0, np.ones(len(b) - 1))
+    step, least = np.zeros(len(b)), np.inf
+    for _ in range(max_iter):
+        loss, slope, curve = _loss_and_slopes(rows, b + step)
+        loss += 0.5 * (penalty * (b + step) ** 2).sum()
+        if loss > least + tol * (neg + pos):
+            step /= 2
+            continue
+        b, least = b + step, loss
+        slope = slope + penalty * b
+        step = -np.linalg.solve(curve + np.diag(penalty), slope)
+        if -slope @ step < tol * (neg + pos):
+            break
+    else:
+        raise ModelError(f"no optimum after {max_iter} passes")
+    return Fitted("logistic", pp, Linear(float(b[0]), DenseVector(b[1:])))
 
 
 def fit_forest(
