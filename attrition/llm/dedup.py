@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.llm import text as T
+from attrition.llm.columns import set_aside
 from attrition.llm.graph import components
 from attrition.session import cut_lineage
 
@@ -237,14 +238,16 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """
     rows = classes(docs).where("text_key is not null").groupBy("doc_id", "text_key")
     found = cut_lineage(rows.agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"))
+    plain, own = set_aside(docs, ("doc_id", "text"))
 
     def pick(chosen: DataFrame, how: str) -> DataFrame:
         side = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         side = F.broadcast(side) if chosen.count() <= BROADCAST_IDS else side
-        return docs.join(side, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), how)
+        return plain.join(side, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), how)
 
     single, again = pick(found, "left_anti"), found.where("kept")
-    return single if again.isEmpty() else single.unionByName(pick(again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rest = single if again.isEmpty() else single.unionByName(pick(again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rest.select(*own)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,19 +137,24 @@ def blocks(tree: list) -> Iterator[tuple[str, bool, tuple[str, str]]]:
     """(text, whether inside an article, slots) of a tree's leaves in page order.
 
     A leaf has two slots, its path with the names of the elements and that of the tags alone:
-    names tell layouts apart, but may also differ from page to page.
+    names tell layouts apart, but may also differ from page to page. A path is kept as a hash,
+    so that deeply nested pages take no more time for each element than others.
     """
 
-    def walk(node: list, inside: bool, named: str, bare: str) -> Iterator[tuple[str, bool, tuple[str, str]]]:
+    def enter(node: list, inside: bool, named: str, bare: str) -> tuple[Iterator, bool, str, str]:
         tag = node[0].split(" ")[0]
-        inside, named, bare = inside or tag == "article", f"{named}/{node[0]}", f"{bare}>{tag}"
-        for child in node[1]:
-            if child[0][0] == "#":
-                yield child[1], inside, (named + child[0], bare + child[0])
-            else:
-                yield from walk(child, inside, named, bare)
-
-    return walk(tree, False, "", "")
+        return iter(node[1]), inside or tag == "article", f"{_key(named, node[0]):x}/", f"{_key(bare, tag):x}>"
+
+    open_nodes = [enter(tree, False, "", "")]
+    while open_nodes:
+        children, inside, named, bare = open_nodes[-1]
+        child = next(children, None)
+        if child is None:
+            open_nodes.pop()
+        elif child[0][0] == "#":
+            yield child[1], inside, (named + child[0], bare + child[0])
+        else:
+            open_nodes.append(enter(child, inside, named, bare))
 
 
 def content(tree: list, marked: bool, wrapper: frozenset[int] = frozenset()) -> list[str]:

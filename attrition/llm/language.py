@@ -24,13 +24,15 @@ UNDETERMINED = "und"
 
 #: Letters a-z have symbols 0-25, other letters share 27-62 by a hash; everything else is a gap.
 _GAP, _END, _SYMBOLS = 26, 63, 64
+#: No letter of any script has a code point beyond.
+_LETTER_CODES = 1 << 18
 #: Texts are parsed in pieces of this many characters, all pieces of a slice at once.
 _PIECE = 256
 
 
 def _symbol_table() -> np.ndarray:
-    table = np.full(1 << 16, _GAP, np.uint8)
-    for code in range(1 << 16):
+    table = np.full(_LETTER_CODES, _GAP, np.uint8)
+    for code in range(_LETTER_CODES):
         letter = chr(code).lower()[0]
         if letter.isalpha():
             table[code] = ord(letter) - 97 if "a" <= letter <= "z" else 27 + ord(letter) % 36
@@ -41,7 +43,7 @@ def symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The texts' symbols without repeated gaps, and the row of each."""
     points = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), dtype=np.uint32)
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    out = np.where(points < len(table), table[np.minimum(points, len(table) - 1)], 27 + points % 36).astype(np.uint8)
+    out = np.where(points < len(table), table[np.minimum(points, len(table) - 1)], _GAP).astype(np.uint8)
     keep = np.ones(len(out), bool)
     keep[1:] = (out[1:] != _GAP) | (out[:-1] != _GAP) | (row[1:] != row[:-1])
     return out[keep], row[keep]

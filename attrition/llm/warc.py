@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.llm.columns import set_aside
 from attrition.session import cut_lineage, scratch_path
 
 #: A task starts a new archive once the current one has this many compressed bytes.
@@ -151,8 +152,8 @@ def find_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         keyed.join(first.where("last > refers_to"), "sha").where("page_id > refers_to")
         .select("page_id", "sha", "refers_to").distinct()
     )
-    tagged = pages.drop("refers_to").withColumn("sha", F.sha1(payload))
-    return tagged.join(later, ["page_id", "sha"], "left").drop("sha")
+    rows, own = set_aside(pages.drop("refers_to"), ("page_id", "html"))
+    return rows.withColumn("sha", F.sha1(payload)).join(later, ["page_id", "sha"], "left").select(*own, "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:

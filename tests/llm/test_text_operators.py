@@ -327,3 +327,24 @@ def test_empty_documents_table(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id int, text string")
     assert dedup.classes(none).count() == lm.score(none).count() == contamination.measure(none, items).count() == 0
     assert mixing.place(none).count() == 0 and contamination.measure(documents(spark, ["a b"]), items.limit(0)).count() == 1
+
+
+def test_text_of_pictograms_has_no_language():
+    table = language._symbol_table()
+    codes, _ = language.symbols(["\U0001f600 \U0001f680", "\U00020000\U0001f600"], table)
+    assert [int((codes[:1] != language._GAP).sum()), int((codes != language._GAP).sum())] == [0, 1]
+
+
+def test_deeply_nested_page_is_read():
+    tree, marked = extraction.parse("<div>" * 5000 + "inmost" + "<p>last")
+    assert extraction.content(tree, marked) == ["inmost", "last"]
+
+
+def test_columns_of_the_caller_stay(spark, scratch):
+    names = ["_id", "_key", "_size", "_offset", "_slot", "sha", "_order"]
+    extra = [F.lit(k).alias(name) for k, name in enumerate(names)]
+    docs = spark.createDataFrame([(1, "a", "one two three"), (2, "b", "four five"), (3, "b", "four five")], "doc_id long, source string, text string")
+    docs = docs.select("*", *extra)
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://a/").alias("url"), F.col("text").alias("html"), *names)
+    for result, rows in ((mixing.place(docs), 3), (dedup.keep_one_per_class(docs), 2), (warc.find_revisits(pages), 3)):
+        assert [tuple(r) for r in result.select(*names).collect()] == [tuple(range(len(names)))] * rows
