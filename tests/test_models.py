@@ -145,3 +145,15 @@ def test_written_champion_terms_score_like_the_ensemble(spark, scratch):
     want = {r.customerID: r.score for r in T.ensemble_scores(members, probe).collect()}
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def test_boosters_of_small_folds_are_fitted_by_one_task(spark, monkeypatch):
+    def distributed(*_, **__):
+        raise AssertionError("the distributed trainer needs hundreds of passes")
+
+    rows = _rows(spark)
+    monkeypatch.setattr(MD, "fit_booster", distributed)
+    settings = {"rounds": 20, "depth": 3, "rate": 0.2}
+    scores = T.fold_scores(rows, "booster", (NUMERIC, CATEGORICAL), settings=settings).toPandas()
+    assert len(scores) == rows.count() and scores.customerID.is_unique and scores.score.between(0, 1).all()
+    assert scores[scores.label == 1].score.mean() > scores[scores.label == 0].score.mean() + 0.1
