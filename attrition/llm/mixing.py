@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from attrition.functions.ordered import running_sums
 from attrition.llm.columns import set_aside
 from attrition.session import cut_lineage
 
@@ -129,7 +130,26 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     return training_order(place(docs))
 
 
+def stream_places(docs: DataFrame) -> DataFrame:
+    """Where each document comes in the training stream: one row per document, without its text.
+
+    All sources are put into the order in which the schedule asks for them. Besides
+    ``doc_id``, ``size``, ``source_size`` and ``target`` this gives ``taken``, the words that
+    the stream holds of the document, and ``passes``: for each use its ``position`` in
+    training, the number of words in the stream before it (``start``) and its ``words``.
+    """
+    placed = cut_lineage(place(docs).select("doc_id", "mix")).withColumn("row", F.monotonically_increasing_id())
+    uses = placed.select("row", "doc_id", F.inline("mix.passes"))
+    slot = F.floor(F.col("position") * SLOTS)
+    stream = running_sums(uses, [], [("position", False), ("doc_id", False), ("row", False)], ["words"], [(slot, False)], prefix="upto_")
+    use = F.struct("position", (F.col("upto_words") - F.col("words")).alias("start"), "words")
+    found = stream.groupBy("row").agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list(use)).alias("passes"))
+    return placed.join(found, "row", "left").select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"),
+        F.coalesce("passes", F.array().cast(found.schema["passes"].dataType)).alias("passes"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its size, its source's size and target, and the words that the mix takes."""
-    docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "source", "text")
-    return place(docs).select("doc_id", "mix.*")
+    """Per document its size, its source's size and target, and its places in the training stream."""
+    return stream_places(spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "source", "text"))

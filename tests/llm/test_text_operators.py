@@ -109,6 +109,19 @@ def test_mix_reaches_targets_and_keeps_every_document(spark):
     assert order["words_taken"].sum() == rows["taken"].sum()
 
 
+def test_stream_follows_the_schedule(spark):
+    docs = documents(spark, [make_words(i, 30) for i in range(300)] + [""], source=[f"s{i % 3}" for i in range(301)])
+    rows = mixing.stream_places(docs).toPandas()
+    assert len(rows) == 301 and rows["taken"].sum() == 1.5 * 9000
+    uses = sorted((p["position"], p["start"], p["words"], i % 3) for i, passes in zip(rows["doc_id"], rows["passes"]) for p in passes)
+    at, words = np.array([u[1] for u in uses]), np.array([u[2] for u in uses])
+    assert (at == np.cumsum(words) - words).all()
+    # The first source is asked for less and less, the third more and more.
+    early = at < at.max() / 2
+    share = lambda source, part: words[part & np.array([u[3] == source for u in uses])].sum() / words[part].sum()
+    assert share(0, early) > share(0, ~early) and share(2, early) < share(2, ~early)
+
+
 @pytest.mark.parametrize("tilt", [-0.5, 0.0, 0.9])
 def test_due_inverts_demand(spark, tilt):
     t = np.linspace(0.01, 1, 20)
