@@ -53,6 +53,21 @@ def test_logistic_reaches_the_penalised_optimum(spark):
     assert terms == ["intercept", "tenure", "MonthlyCharges", "Contract_Month-to-month", "Contract_One year", "Contract_Two year"]
 
 
+def test_large_logistic_fits_take_few_passes_to_the_same_optimum(spark, monkeypatch):
+    df, whole, sizes = _rows(spark, 4000), MD._loss_and_slopes, []
+    plain = MD.fit_logistic(df, NUMERIC, CATEGORICAL).model
+
+    def counted(rows, b):
+        sizes.append(rows.count())
+        return whole(rows, b)
+
+    monkeypatch.setattr(MD, "_loss_and_slopes", counted)
+    monkeypatch.setattr(MD, "START_ROWS", 1000)
+    found = MD.fit_logistic(df, NUMERIC, CATEGORICAL).model
+    assert np.allclose(found.coefficients, plain.coefficients, atol=1e-5) and abs(found.intercept - plain.intercept) < 1e-5
+    assert sum(n == 4002 for n in sizes) <= 4 and min(sizes) < 1500
+
+
 def test_design_imputes_and_zeroes_unseen_levels(spark):
     df = _rows(spark)
     pp = MD.fit_preprocess(df, NUMERIC, CATEGORICAL)
