@@ -172,3 +172,10 @@ def test_boosters_of_small_folds_are_fitted_by_one_task(spark, monkeypatch):
     scores = T.fold_scores(rows, "booster", (NUMERIC, CATEGORICAL), settings=settings).toPandas()
     assert len(scores) == rows.count() and scores.customerID.is_unique and scores.score.between(0, 1).all()
     assert scores[scores.label == 1].score.mean() > scores[scores.label == 0].score.mean() + 0.1
+
+
+def test_packed_rows_hold_all_design_columns(spark):
+    df = spark.createDataFrame([(1.5, "a"), (None, "b"), (4.0, None), (2.0, "a")], "x double, l string")
+    pp = MD.fit_preprocess(df.where("x > 1.7 or l = 'a'"), ["x"], ["l"])
+    rows = df.select(F.array(*pp.columns()).alias("design"), pp.packed().alias("p")).select("design", pp.unpacked(F.col("p")).alias("unpacked"))
+    assert all(r.design == r.unpacked for r in rows.collect())
