@@ -179,3 +179,10 @@ def test_packed_rows_hold_all_design_columns(spark):
     pp = MD.fit_preprocess(df.where("x > 1.7 or l = 'a'"), ["x"], ["l"])
     rows = df.select(F.array(*pp.columns()).alias("design"), pp.packed().alias("p")).select("design", pp.unpacked(F.col("p")).alias("unpacked"))
     assert all(r.design == r.unpacked for r in rows.collect())
+
+
+def test_folds_share_the_passes_of_a_logistic_fit(spark, monkeypatch):
+    df, whole, passes = _rows(spark), MD._loss_and_slopes, []
+    monkeypatch.setattr(MD, "_loss_and_slopes", lambda rows, b: passes.append(len(b)) or whole(rows, b))
+    assert len(T.ensemble_members(df, "logistic", (NUMERIC, CATEGORICAL), "sigmoid", 5)) == 5
+    assert passes[0] == 5 and len(passes) < 12
