@@ -186,3 +186,9 @@ def test_folds_share_the_passes_of_a_logistic_fit(spark, monkeypatch):
     monkeypatch.setattr(MD, "_loss_and_slopes", lambda rows, b: passes.append(len(b)) or whole(rows, b))
     assert len(T.ensemble_members(df, "logistic", (NUMERIC, CATEGORICAL), "sigmoid", 5)) == 5
     assert passes[0] == 5 and len(passes) < 12
+
+
+def test_large_training_tables_are_spread_evenly(spark):
+    few = spark.range(0, 1000, 1, 2)
+    assert MD.spread(few, 1000).rdd.getNumPartitions() == 2
+    assert MD.spread(few, 20 * MD.PART_ROWS).rdd.getNumPartitions() == 20
