@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from attrition.functions.ordered import value_bucket
 from attrition.operators import models as MD
 from attrition.plans import training as T
 
@@ -192,3 +193,14 @@ def test_large_training_tables_are_spread_evenly(spark):
     few = spark.range(0, 1000, 1, 2)
     assert MD.spread(few, 1000).rdd.getNumPartitions() == 2
     assert MD.spread(few, 20 * MD.PART_ROWS).rdd.getNumPartitions() == 20
+
+
+def test_state_without_a_fold_equals_a_fit_on_the_other_folds(spark, monkeypatch):
+    df = _rows(spark)
+    asked = []
+    monkeypatch.setattr(MD, "value_bucket", lambda c: asked.append(c) or value_bucket(c))
+    for f, pp in zip((1, 4), MD.fit_preprocess_by_fold(df, NUMERIC, CATEGORICAL, [1, 4])):
+        alone = MD.fit_preprocess(df.filter(F.col("fold") != f), NUMERIC, CATEGORICAL)
+        assert (pp.medians, pp.modes, pp.levels) == (alone.medians, alone.modes, alone.levels)
+        assert all(np.isclose(pp.means[c], alone.means[c]) and np.isclose(pp.stds[c], alone.stds[c]) for c in NUMERIC)
+    assert asked  # medians are looked for in coarse buckets
