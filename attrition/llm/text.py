@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A slice of a batch holds about this many bytes of text, so memory does not grow with row length.
-SLICE_BYTES = 4 << 20
+#: Counting words takes some twenty times as much.
+SLICE_BYTES = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -33,6 +34,16 @@ def documents(spark, texts, **columns):
     return spark.createDataFrame(rows, "doc_id long, text string" + "".join(f", {c} string" for c in columns))
 
 
+def test_memory_of_a_large_batch_stays_small():
+    batch = pa.array([make_words(i, 400, 5000) for i in range(2500)])
+    tracemalloc.start()
+    found = T.by_slices(dedup._band_keys)(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(batch) and batch.nbytes > 4 << 20
+    assert peak < 48 << 20
+
+
 def test_signals_equal_plain_counts():
     found = T.signals(pa.array(ODD))
     for i, t in enumerate(x or "" for x in ODD):
