@@ -13,14 +13,14 @@ import hashlib
 import html
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm import dedup
-from attrition.session import cut_lineage
+from attrition.session import cut_lineage, scratch_path
 
 #: Text is constant when it is on this share of the contents that have its slot, and on so many at least.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.6, 5
@@ -162,8 +162,12 @@ def content(tree: list, marked: bool, wrapper: frozenset[int] = frozenset()) ->
 
     If the page marks its article, only blocks inside it count.
     """
+    return _outside(blocks(tree), marked, wrapper)
+
+
+def _outside(leaves: Iterable, marked: bool, wrapper: frozenset[int]) -> list[str]:
     return [
-        text for text, inside, slots in blocks(tree)
+        text for text, inside, slots in leaves
         if (inside or not marked) and not (wrapper and any(_key(s, text) in wrapper for s in slots))
     ]
 
@@ -184,15 +188,33 @@ def _outline(page: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(found, kind)], names=["texts", "found"])
 
 
-def repeated(outlines: DataFrame) -> DataFrame:
+def _few(ids: DataFrame) -> DataFrame:
+    """``ids``, broadcast when joined unless there are many."""
+    return F.broadcast(ids) if ids.count() <= dedup.BROADCAST_IDS else ids
+
+
+def repeated(outlines: DataFrame, copies: DataFrame, marks: DataFrame) -> DataFrame:
     """(host, mark, share) of texts on ``CONSTANT_PAGES`` or more contents of a host.
 
-    ``outlines``: host, content, found. ``share`` is that of the contents which have the slot.
+    ``outlines``: host, content, found of each page; ``copies``: the contents (content, as) of
+    several pages and what they count as; ``marks``: the texts to count. ``share`` is that of
+    the contents which have the slot. A page alone with its content repeats nothing of it and
+    is counted where it is.
     """
-    rows = outlines.select("host", "content", F.explode("found").alias("f")).select("host", "content", "f.*").distinct()
-    texts = rows.groupBy("host", "slot", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= CONSTANT_PAGES)
-    slots = rows.select("host", "content", "slot").distinct().groupBy("host", "slot").agg(F.count("*").alias("contents"))
-    return texts.join(slots, ["host", "slot"]).select("host", "mark", (F.col("n") / F.col("contents")).alias("share"))
+    pages = outlines.join(copies, "content", "left").select(
+        "host", F.coalesce("as", "content").alias("content"), F.col("as").isNull().alias("alone"), "found"
+    )
+
+    def once(found: Column, *fields: str) -> DataFrame:
+        rows = pages.select("host", "content", "alone", F.explode(found).alias("f"))
+        rows = rows.select("host", "content", "alone", *[F.col("f")[c].alias(c) for c in fields])
+        rows = rows.join(marks, "mark", "left_semi").select(rows.columns) if "mark" in fields else rows
+        return rows.where("alone").unionAll(rows.where("not alone").distinct())
+
+    texts = once(F.col("found"), "slot", "mark").groupBy("host", "slot", "mark").agg(F.count("*").alias("n"))
+    places = F.array_distinct(F.transform("found", lambda f: F.struct(f["slot"].alias("slot"))))
+    slots = once(places, "slot").groupBy("host", "slot").agg(F.count("*").alias("contents"))
+    return texts.where(F.col("n") >= CONSTANT_PAGES).join(slots, ["host", "slot"]).select("host", "mark", (F.col("n") / F.col("contents")).alias("share"))
 
 
 def wrappers_of(constant: DataFrame) -> DataFrame:
@@ -208,28 +230,38 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     Hosts that repeat no text often enough need no comparison.
     """
     named = pages.select(host().alias("host"), "html").where("host != ''")
-    outlined = named.select("host", "html", F.arrow_udf(_outline, "texts long, found array<struct<slot: long, mark: long>>")("html").alias("o"))
-    keyed = outlined.select("host", F.xxhash64("host", "o.texts").alias("content"), "html", "o.found")
-    outlines = cut_lineage(keyed.select("host", "content", "found").dropDuplicates(["content"]))
-    often = cut_lineage(repeated(outlines))
+    content = F.xxhash64("host", "texts").alias("content")
+    outlined = named.select("host", F.arrow_udf(_outline, "texts long, found array<struct<slot: long, mark: long>>")("html").alias("o"))
+    outlines = _stored(outlined.select("host", "o.*").select("host", content, "found"), "page-outlines")
+    # Contents are no more than pages, so only texts of so many pages can be constant.
+    marks = outlines.select(F.explode("found.mark").alias("mark")).groupBy("mark").count().where(F.col("count") >= CONSTANT_PAGES)
+    marks = _few(cut_lineage(marks.select("mark")))
+    equal = cut_lineage(outlines.groupBy("content").count().where("count > 1").select("content", F.col("content").alias("as")))
+    often = cut_lineage(repeated(outlines, _few(equal), marks))
     if often.isEmpty():
         return wrappers_of(often)
     hosts = F.broadcast(often.select("host").distinct())
-    compared = read_texts(
-        keyed.join(hosts, "host", "left_semi").select("host", F.col("content").alias("doc_id"), "html"),
-        wrappers_of(often.where("share = 1")), whole=True,
-    )
-    classes = dedup.classes(cut_lineage(compared.select("doc_id", "text").dropDuplicates(["doc_id"])))
-    same = classes.select(F.col("doc_id").alias("content"), "class_key")
-    contents = outlines.join(same, "content").select("host", F.col("class_key").alias("content"), "found")
-    return wrappers_of(repeated(contents).where(F.col("share") >= CONSTANT_SHARE))
+    compared = read_texts(named.join(hosts, "host", "left_semi"), wrappers_of(often.where("share = 1")), whole=True)
+    classes = dedup.classes(_stored(compared.select(content.alias("doc_id"), "text"), "page-texts"))
+    same = cut_lineage(classes.groupBy(F.col("doc_id").alias("content")).agg(F.min("class_key").alias("as"), F.count("*").alias("pages")))
+    several = same.groupBy("as").agg(F.sum("pages").alias("pages")).where("pages > 1")
+    copies = cut_lineage(same.select("content", "as").join(several, "as", "left_semi"))
+    constant = repeated(outlines.join(hosts, "host", "left_semi"), _few(copies), marks)
+    return wrappers_of(constant.where(F.col("share") >= CONSTANT_SHARE))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` from compressed files, which take a fraction of the disk that a checkpoint of its rows takes."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_texts(pages: DataFrame, wrappers: DataFrame, whole: bool = False) -> DataFrame:
     """Add ``text`` to pages (host, html): their blocks outside the host's wrapper, joined by newlines.
 
-    ``whole``: also blocks outside a marked article. Wrappers are broadcast if they are
-    small, else joined by host.
+    ``texts``, also added, is a hash of all blocks. ``whole``: also blocks outside a marked
+    article. Wrappers are broadcast if they are small, else joined by host.
     """
     wrappers = cut_lineage(wrappers)
     size = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
@@ -237,10 +269,16 @@ def read_texts(pages: DataFrame, wrappers: DataFrame, whole: bool = False) -> Da
 
     def read(page: pa.Array, wrapper: pa.Array) -> pa.Array:
         known = {w: frozenset(map(int, w.split(","))) if w else frozenset() for w in wrapper.unique().to_pylist()}
-        trees = (parse(p.as_py() or "") for p in page)
-        return pa.array(["\n".join(content(t, m and not whole, known[w.as_py()])) for (t, m), w in zip(trees, wrapper)], pa.string())
-
-    return pages.join(side, "host", "left").withColumn("text", F.arrow_udf(read, "string")("html", "wrapper")).drop("wrapper")
+        keys, texts = [], []
+        for p, w in zip(page, wrapper):
+            tree, marked = parse(p.as_py() or "")
+            leaves = list(blocks(tree))
+            keys.append(_key(*(text for text, _, _ in leaves)))
+            texts.append("\n".join(_outside(leaves, marked and not whole, known[w.as_py()])))
+        return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.string())], names=["texts", "text"])
+
+    read_page = F.arrow_udf(read, "texts long, text string")("html", "wrapper")
+    return pages.join(side, "host", "left").withColumn("read", read_page).select(*pages.columns, "read.*")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

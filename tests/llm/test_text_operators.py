@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tracemalloc
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from attrition.llm import chat, contamination, dedup, extraction, language, lm, mixing, quality, rules, warc
 from attrition.llm import text as T
+from attrition.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Made-up texts with nulls, no words, odd spaces, repeats and symbols.
@@ -283,6 +285,17 @@ def test_copies_of_an_article_are_no_wrapper(spark, edited):
     assert extracted(spark, pages) == ["\n".join(t) for t in texts]
 
 
+def test_comparing_pages_takes_less_disk_than_their_texts(spark):
+    def stored():
+        folder = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+    stories = [make_words(i, 60000) for i in range(8)]
+    before = stored()
+    assert extracted(spark, [f"<p>menu</p><div><p>{s}</p></div>" for s in stories]) == stories
+    assert stored() - before < 0.5 * sum(map(len, stories))
+
+
 def test_wrapper_inside_numbered_elements_is_found(spark):
     page = '<article id="post-{0}" class="post-{0} {1}"><p>Share your view</p><p>{2}</p></article>'
     stories = [make_words(i, 20, 10000) for i in range(8)]
